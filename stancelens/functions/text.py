@@ -181,6 +181,31 @@ def sanitize(df: DataFrame, body_col: str = "body", keep: list[str] | None = Non
 
 
 def feature_terms(df: DataFrame, body_col: str = "body", out: str = "terms", keep: list[str] | None = None) -> DataFrame:
-    """Replace the body by its feature-term array (see feature_terms_of_tokens)."""
+    """Replace the body by its feature-term array (see feature_terms_of_tokens).
+
+    Tokens, then the three gram arrays, are projected in their own steps so
+    each is computed once per row.
+    """
     keep = [c for c in df.columns if c != body_col] if keep is None else keep
-    return with_tokens(df, body_col).select(*keep, feature_terms_of_tokens(F.col(TOKENS_COL)).alias(out))
+    t = F.coalesce(F.col(TOKENS_COL), F.array().cast("array<string>"))
+    grams = with_tokens(df, body_col).select(
+        *keep,
+        unigram_array(t).alias("_uni"),
+        bigram_array(t).alias("_bi"),
+        trigram_array(t).alias("_tri"),
+    )
+    terms = F.concat(
+        _or_empty_term(F.col("_uni")), _or_empty_term(F.col("_bi")), _or_empty_term(F.col("_tri"))
+    )
+    return grams.select(*keep, terms.alias(out))
+
+
+def explode_array(col: Column) -> Column:
+    """``explode_outer`` of an array column; pair it with a NOT NULL filter.
+
+    Plain ``explode`` makes Spark infer a ``size(array) > 0`` filter and push
+    it below the projections, where the array's whole defining expression
+    would be evaluated again (inside lambdas, once per element). The outer
+    variant infers nothing.
+    """
+    return F.explode_outer(col)

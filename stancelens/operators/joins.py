@@ -1,0 +1,36 @@
+"""Joins whose broadcast side is size-checked first.
+
+Broadcasting copies a table to every executor, so it is only done after
+counting the small side against a row bound; beyond the bound the join is
+left to Spark's shuffle strategies (and adaptive execution).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Rows a side may have to be broadcast. Dimension tables (regions, top-k
+# lists, hand-made annotations) sit far below it.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` if it fits the bound, else ``df`` unchanged."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | list[str] | Column,
+    how: str = "inner",
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join with ``small`` broadcast when its row count is within the bound."""
+    return big.join(checked_broadcast(small, max_rows), on, how)
