@@ -120,51 +120,61 @@ def fold_of(id_col: Column, n_folds: int = N_FOLDS) -> Column:
     return F.pmod(F.xxhash64(id_col), F.lit(n_folds)).cast("int")
 
 
-def cross_validate(
+def fold_metrics(
     training: DataFrame,
     tag: schemas.Tag,
     reg_params: list[float] | tuple[float, ...] = (REG_PARAM,),
     n_folds: int = N_FOLDS,
     parallelism: int = 4,
-) -> tuple[list[dict], LogisticRegressionModel]:
-    """K-fold cross-validation of one tag over a grid of regularisation values.
+) -> list[dict]:
+    """Held-out AUC of one tag for each regularisation value and fold.
 
-    Returns one metrics dict per (value, fold) -- ``tag, reg_param, fold,
-    n_test, auc`` -- and the model refitted on all rows with the value of
-    best mean AUC. Folds come from a hash of the id, so reruns agree. The
-    fits run concurrently as separate Spark jobs over one cached table.
+    One dict per (value, fold): ``tag, reg_param, fold, n_test, auc`` (auc
+    None when the held-out fold has one class). Folds come from a hash of
+    the id, so reruns agree; the fits run concurrently as separate Spark
+    jobs over one cached table.
     """
     data = training.select(
         FEATURES_COL, F.col(tag.name).cast("double").alias(tag.name), fold_of(F.col("id"), n_folds).alias("_fold")
     ).cache()
     try:
-        tasks = [(r, k) for r in reg_params for k in range(n_folds)]
+        tasks = [(float(r), k) for r in reg_params for k in range(n_folds)]
 
         def run(task):
             reg, k = task
             train = data.where(F.col("_fold") != k)
             test = data.where(F.col("_fold") == k)
-            model = fit_classifier(train, tag, reg)
-            n_test = test.count()
-            if n_test == 0:
-                return {"tag": tag.name, "reg_param": float(reg), "fold": k, "n_test": 0, "auc": None}
-            scored = probability_of(test, model, tag, "_p")
-            _, _, auc = area_under_roc(scored, "_p", tag.name)
-            return {"tag": tag.name, "reg_param": float(reg), "fold": k, "n_test": n_test, "auc": auc}
+            row = {"tag": tag.name, "reg_param": reg, "fold": k, "n_test": test.count(), "auc": None}
+            if row["n_test"] and train.limit(1).count():
+                model = fit_classifier(train, tag, reg)
+                _, _, row["auc"] = area_under_roc(probability_of(test, model, tag, "_p"), "_p", tag.name)
+            return row
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            metrics = list(pool.map(run, tasks))
-
-        def mean_auc(reg):
-            vals = [m["auc"] for m in metrics if m["reg_param"] == float(reg) and m["auc"] is not None]
-            return sum(vals) / len(vals) if vals else float("-inf")
-
-        best = max(reg_params, key=mean_auc)
-        return metrics, fit_classifier(data, tag, best)
+            return list(pool.map(run, tasks))
     finally:
         data.unpersist()
 
 
+def cross_validate(
+    training: DataFrame,
+    tag: schemas.Tag,
+    reg_params: list[float] | tuple[float, ...] = (REG_PARAM,),
+    n_folds: int = N_FOLDS,
+    parallelism: int = 4,
+) -> tuple[list[dict], LogisticRegressionModel]:
+    """:func:`fold_metrics`, then a refit on all rows with the regularisation
+    value of best mean AUC (folds without an AUC are left out of the mean)."""
+    metrics = fold_metrics(training, tag, reg_params, n_folds, parallelism)
+
+    def mean_auc(reg: float) -> float:
+        vals = [m["auc"] for m in metrics if m["reg_param"] == float(reg) and m["auc"] is not None]
+        return sum(vals) / len(vals) if vals else float("-inf")
+
+    best = max(reg_params, key=mean_auc)
+    return metrics, fit_classifier(training, tag, best)
+
+
 def metrics_frame(spark: SparkSession, metrics: list[dict]) -> DataFrame:
     return spark.createDataFrame(
         [(m["tag"], m["reg_param"], m["fold"], m["n_test"], m["auc"]) for m in metrics],

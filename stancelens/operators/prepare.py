@@ -41,9 +41,16 @@ def strip_id_prefixes(df: DataFrame, id_cols: tuple[str, ...] = ("link_id", "par
     return df.withColumns({c: C.strip_prefix(F.col(c)) for c in id_cols})
 
 
-def keep_comments(raw: DataFrame, markers: tuple[str, ...] = (SARCASM_MARKER, QUOTE_MARKER)) -> DataFrame:
-    """Raw comments -> the kept-comments table (eight columns, ids stripped)."""
-    df = raw.select(*schemas.KEPT_COLUMNS)
+def keep_comments(
+    raw: DataFrame,
+    markers: tuple[str, ...] = (SARCASM_MARKER, QUOTE_MARKER),
+    extra: tuple[str, ...] = (),
+) -> DataFrame:
+    """Raw comments -> the kept-comments table (eight columns, ids stripped).
+
+    ``extra`` columns (such as ``retrieved_on``) are carried after the eight.
+    """
+    df = raw.select(*schemas.KEPT_COLUMNS, *extra)
     for m in markers:
         df = drop_marked(df, m)
     return strip_id_prefixes(df)
