@@ -673,3 +673,48 @@ def model_daily_sentiment(spark: SparkSession, sf_dir: str, target: str = "dem")
     from stancelens.operators import reports
 
     return reports.daily_sentiment(_pipeline(spark, sf_dir, "model_daily_sentiment").run(), target)
+
+
+# -- reply trees -------------------------------------------------------------------------
+
+def reply_depth(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Depth of every (deduplicated) comment in its thread's reply tree."""
+    from stancelens.operators import replies
+
+    return replies.reply_depth(prepare.latest_version(_tables(spark, sf_dir).comments()))
+
+
+REPLY_DEPTH_SQL = """
+WITH RECURSIVE c AS (
+  SELECT id, link_id, parent_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC) AS rn FROM comments) WHERE rn = 1),
+d(id, depth) AS (
+  SELECT id, 1 FROM c WHERE parent_id LIKE 't3_%'
+  UNION ALL
+  SELECT c.id, d.depth + 1 FROM c JOIN d ON substring(c.parent_id, 4) = d.id
+  WHERE c.parent_id NOT LIKE 't3_%' AND d.depth < 100000)
+SELECT c.id, c.link_id, CAST(d.depth AS INTEGER) AS depth FROM c LEFT JOIN d ON c.id = d.id
+"""
+
+
+def reply_subtree_size(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Direct replies and all replies below every (deduplicated) comment."""
+    from stancelens.operators import replies
+
+    return replies.reply_subtree_size(prepare.latest_version(_tables(spark, sf_dir).comments()))
+
+
+REPLY_SUBTREE_SIZE_SQL = """
+WITH RECURSIVE c AS (
+  SELECT id, CASE WHEN parent_id LIKE 't3_%' THEN NULL ELSE substring(parent_id, 4) END AS p FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC) AS rn FROM comments) WHERE rn = 1),
+e AS (SELECT c.id, c.p FROM c JOIN c q ON q.id = c.p),
+up(id, anc, hops) AS (
+  SELECT id, p, 1 FROM e
+  UNION ALL
+  SELECT up.id, e.p, up.hops + 1 FROM up JOIN e ON e.id = up.anc WHERE up.hops < 100000)
+SELECT c.id,
+       CAST((SELECT COUNT(*) FROM e WHERE e.p = c.id) AS BIGINT) AS n_replies,
+       CAST((SELECT COUNT(*) FROM up WHERE up.anc = c.id) AS BIGINT) AS n_descendants
+FROM c
+"""
