@@ -718,3 +718,72 @@ SELECT c.id,
        CAST((SELECT COUNT(*) FROM up WHERE up.anc = c.id) AS BIGINT) AS n_descendants
 FROM c
 """
+
+
+# -- streaming -----------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = session.workspace(spark, "queries", name)
+    return root + "/table", root + "/checkpoint"
+
+
+def streaming_ingest_comments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Comments ingested as a stream into the kept-comments table. The stream
+    is started twice on one checkpoint: the restart finds nothing new and
+    adds no rows."""
+    from stancelens.streaming import jobs, sources
+
+    table, ckpt = _stream_dirs(spark, "streaming_ingest_comments")
+    for _ in range(2):
+        jobs.ingest_comments(sources.comment_stream(spark, sf_dir, "comments.parquet"), table, ckpt)
+    return spark.read.parquet(table)
+
+
+STREAMING_INGEST_COMMENTS_SQL = KEPT_COMMENTS_SQL
+
+
+def streaming_thread_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Running comment counts and latest posting time per raw thread id."""
+    from stancelens.streaming import jobs, sources
+    from stancelens.streaming.sinks import Snapshots
+
+    root, ckpt = _stream_dirs(spark, "streaming_thread_counts")
+    for _ in range(2):
+        jobs.running_aggregate(jobs.thread_counts(sources.comment_stream(spark, sf_dir, "comments.parquet")), root, ckpt)
+    return Snapshots(spark, root).latest()
+
+
+STREAMING_THREAD_COUNTS_SQL = (
+    "SELECT link_id, CAST(COUNT(*) AS BIGINT) AS n_rows, MAX(created_utc) AS last_created_utc FROM comments GROUP BY link_id"
+)
+
+
+def streaming_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Comments scored as a stream with the saved vocabulary and classifiers
+    of a full training run, appended to the scored table."""
+    from stancelens.streaming import jobs, sources
+
+    p = _pipeline(spark, sf_dir, "streaming_scoring")
+    vocab, models = p.vocabulary(), p.classifiers()
+    table, ckpt = _stream_dirs(spark, "streaming_scoring")
+    for _ in range(2):
+        jobs.score_stream(sources.comment_stream(spark, sf_dir, "comments.parquet"), vocab, models, table, ckpt)
+    return spark.read.parquet(table)
+
+
+def streaming_merge_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The revision feed applied as micro-batches onto the deduplicated
+    comments; returns the newest stored version of the table."""
+    from stancelens.streaming import jobs, sources
+    from stancelens.streaming.sinks import Snapshots
+
+    t = _tables(spark, sf_dir)
+    root, ckpt = _stream_dirs(spark, "streaming_merge_revisions")
+    base = StageStore(spark, root).save("base", prepare.latest_version(t.comments()).select(*MERGED_COLUMNS))
+    for _ in range(2):
+        jobs.merge_revisions_stream(sources.revision_stream(spark, sf_dir, "comment_revisions.parquet"), base, root, ckpt)
+    latest = Snapshots(spark, root + "/table").latest()
+    return base if latest is None else latest
+
+
+STREAMING_MERGE_REVISIONS_SQL = MERGE_COMMENT_REVISIONS_SQL
