@@ -31,7 +31,8 @@ def _run_starts(sorted_terms: Column) -> Column:
 
 def _run_lengths(sorted_terms: Column, starts: Column) -> Column:
     """array<struct<term, n>>: each distinct term of a sorted array and its count."""
-    ends = F.concat(F.slice(starts, 2, F.greatest(F.size(starts) - 1, F.lit(0))), F.array(F.size(sorted_terms)))
+    following = F.concat(F.slice(starts, 2, F.greatest(F.size(starts) - 1, F.lit(0))), F.array(F.size(sorted_terms)))
+    ends = F.slice(following, 1, F.size(starts))
     return F.zip_with(
         starts,
         ends,
