@@ -246,25 +246,48 @@ def all_tags_thread_sentiment(scored: DataFrame, submissions: DataFrame) -> Data
     )
 
 
-def top_stories_all_tags(
-    scored: DataFrame, submissions: DataFrame, bounds: tuple[int, ...] = (1, 10), k: int = 10
-) -> DataFrame:
-    """``tag, more_than, link_id, title, average`` for every tag and bound.
+def thread_shares(scored: DataFrame) -> DataFrame:
+    """One row per non-NULL thread: ``link_id, n_comments``, the share of
+    every tag, and the combined ``djtP+gopP`` / ``djtN+gopN`` means."""
+    return scored.where(F.col("link_id").isNotNull()).groupBy("link_id").agg(
+        F.count(F.lit(1)).alias("n_comments"),
+        *[F.avg(_pred(t)).alias(t.name) for t in schemas.TAGS],
+        F.avg(_pred("djtP") + _pred("gopP")).alias("combined_pos"),
+        F.avg(_pred("djtN") + _pred("gopN")).alias("combined_neg"),
+    )
+
 
-    One aggregation per thread feeds all tags and bounds. The per-group
-    top-k is a ``row_number`` filter, which Spark plans as a partial group
-    limit before the shuffle, so only k rows per group and task move.
+def top_k_per_tag(threads: DataFrame, bounds: tuple[int, ...] = (1, 10), k: int = 10) -> DataFrame:
+    """``tag, more_than, link_id, average``: the k best threads of every tag
+    and bound from a :func:`thread_shares` table, ties by link_id.
+
+    The per-group top-k is a ``row_number`` filter, which Spark plans as a
+    partial group limit before the shuffle, so only k rows per group and
+    task move.
     """
-    wide = _all_tag_shares(scored.where(F.col("link_id").isNotNull()), [F.col("link_id")])
-    long = wide.unpivot(["link_id", "n_comments"], list(schemas.TAG_NAMES), "tag", "average")
+    long = threads.unpivot(["link_id", "n_comments"], list(schemas.TAG_NAMES), "tag", "average")
     per_bound = reduce(
         DataFrame.unionByName,
-        [long.where(F.col("n_comments") > b).withColumn("more_than", F.lit(b)) for b in bounds],
+        [long.where(F.col("n_comments") > b).withColumn("more_than", F.lit(b).cast("int")) for b in bounds],
     )
     w = Window.partitionBy("tag", "more_than").orderBy(F.col("average").desc(), F.col("link_id"))
-    top = per_bound.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
+    return (
+        per_bound.withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") <= k)
+        .select("tag", "more_than", "link_id", "average")
+    )
+
+
+def top_stories_all_tags(
+    scored: DataFrame, submissions: DataFrame, bounds: tuple[int, ...] = (1, 10), k: int = 10
+) -> DataFrame:
+    """``tag, more_than, link_id, title, average`` for every tag and bound.
+
+    One aggregation per thread feeds all tags and bounds; titles are matched
+    after the cut, with the (k rows per group) top list as broadcast side.
+    """
+    top = top_k_per_tag(thread_shares(scored), bounds, k)
     subs = submissions.select(F.col("id").alias("_sub_id"), "title")
-    # At most k rows per tag and bound: a bounded broadcast side.
     return subs.join(F.broadcast(top), F.col("_sub_id") == F.col("link_id")).select(
-        "tag", F.col("more_than").cast("int").alias("more_than"), "link_id", "title", "average"
+        "tag", "more_than", "link_id", "title", "average"
     )

@@ -14,12 +14,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stancelens import schemas
+from stancelens.functions import columns as C
 from stancelens.operators import reports as R
-from stancelens.sources.reports import write_csv_report
 
 SUITE_COLUMNS = ["report", "subject", "group_key", "score", "v1", "v2"]
 
@@ -36,30 +37,62 @@ def _rows(df: DataFrame, report: str, subject: str, key: Column, v1: str, v2: st
 
 
 def report_suite(scored: DataFrame, submissions: DataFrame, regions: DataFrame, bounds: tuple[int, ...] = (1, 10), k: int = 10) -> DataFrame:
+    """Every report as rows of one long table (see the module docstring).
+
+    Four all-tag aggregations -- by day, state, comment score and thread --
+    are each defined once and every report is a projection of one of them,
+    so Spark runs each aggregation's scan and shuffle once for the whole
+    suite.
+    """
+    tags = list(schemas.TAG_NAMES)
+    day = scored.groupBy(C.utc_day(F.col("created_utc")).alias("date")).agg(*[F.avg(f"{t}_pred").alias(t) for t in tags])
+    state = R.state_filter(scored, regions).groupBy(F.col("author_flair_text").alias("state")).agg(
+        *[F.avg(f"{t}_pred").alias(t) for t in tags]
+    )
+    by_score = scored.where(F.col("score").isNotNull()).groupBy("score").agg(*[F.avg(f"{t}_pred").alias(t) for t in tags])
+    threads = R.thread_shares(scored)
+    subs = submissions.select(F.col("id").alias("_sid"), F.col("title"), F.col("score").alias("sub_score"))
+    with_subs = threads.join(subs, F.col("link_id") == F.col("_sid"))
+
     parts = []
-    top = R.top_stories_all_tags(scored, submissions, bounds, k)
+    top = R.top_k_per_tag(threads, bounds, k)
+    matched = subs.join(F.broadcast(top), F.col("_sid") == F.col("link_id"))
     for b in bounds:
-        for t in schemas.TAG_NAMES:
-            sel = top.where((F.col("tag") == t) & (F.col("more_than") == b))
+        for t in tags:
+            sel = matched.where((F.col("tag") == t) & (F.col("more_than") == b))
             parts.append(_rows(sel, f"top_stories_{b}", t, F.col("link_id"), "average"))
-    for t in schemas.TAG_NAMES:
-        parts.append(_rows(R.state_sentiment(scored, regions, t), "state_sentiment", t, F.col("state"), "sentiment"))
+    for t in tags:
+        parts.append(_rows(state, "state_sentiment", t, F.col("state"), t))
     for target in schemas.TARGETS:
-        parts.append(_rows(R.state_sentiment_gap(scored, regions, target), "state_sentiment_gap", target, F.col("state"), "sentiment"))
-        daily = R.daily_sentiment(scored, target)
-        parts.append(_rows(daily, "daily_sentiment", target, F.date_format("date", "yyyy-MM-dd"), "sentiment_p", "sentiment_n"))
-        parts.append(_rows(R.sentiment_by_comment_score(scored, target), "sentiment_by_comment_score", target, F.col("score"), "avg_pos", "avg_neg"))
-        parts.append(
-            _rows(R.sentiment_by_submission_score(scored, submissions, target), "sentiment_by_submission_score", target, F.col("link_id"), "avg_pos", "avg_neg", "score")
-        )
-    parts.append(_rows(R.combined_sentiment(scored, submissions), "combined_sentiment", "all", F.col("link_id"), "avg_pos", "avg_neg", "score"))
+        p, n = f"{target}P", f"{target}N"
+        gap = state.withColumn("_gap", F.abs(F.col(p) - F.col(n)))
+        parts.append(_rows(gap, "state_sentiment_gap", target, F.col("state"), "_gap"))
+        parts.append(_rows(day, "daily_sentiment", target, F.date_format("date", "yyyy-MM-dd"), p, n))
+        parts.append(_rows(by_score, "sentiment_by_comment_score", target, F.col("score"), p, n))
+        parts.append(_rows(with_subs, "sentiment_by_submission_score", target, F.col("link_id"), p, n, "sub_score"))
+    parts.append(_rows(with_subs, "combined_sentiment", "all", F.col("link_id"), "combined_pos", "combined_neg", "sub_score"))
     return reduce(DataFrame.unionByName, parts)
 
 
+SUITE_SCHEMA = T.StructType(
+    [
+        T.StructField("group_key", T.StringType()),
+        T.StructField("score", T.LongType()),
+        T.StructField("v1", T.DoubleType()),
+        T.StructField("v2", T.DoubleType()),
+        T.StructField("report", T.StringType()),
+        T.StructField("subject", T.StringType()),
+    ]
+)
+
+
 def write_report_suite(suite: DataFrame, path: str) -> str:
     """One CSV folder per report and subject (``report=.../subject=...``), with headers."""
     suite.write.mode("errorifexists").partitionBy("report", "subject").option("header", True).csv(path)
     return path
 
 
-__all__ = ["SUITE_COLUMNS", "report_suite", "write_report_suite", "write_csv_report"]
+def read_report_suite(spark: SparkSession, path: str) -> DataFrame:
+    """The suite as written, read back from its CSV folders."""
+    return spark.read.schema(SUITE_SCHEMA).option("header", True).csv(path).select(*SUITE_COLUMNS)
+
