@@ -49,7 +49,7 @@ def with_term_frequencies(df: DataFrame, terms_col: str, out: str = "tf") -> Dat
     """
     sorted_col, starts_col = f"_{out}_sorted", f"_{out}_starts"
     return (
-        df.withColumn(sorted_col, F.array_sort(F.col(terms_col)))
+        df.withColumn(sorted_col, F.sort_array(F.col(terms_col)))
         .withColumn(starts_col, _run_starts(F.col(sorted_col)))
         .withColumn(out, _run_lengths(F.col(sorted_col), F.col(starts_col)))
         .drop(sorted_col, starts_col)

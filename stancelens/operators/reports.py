@@ -12,8 +12,6 @@ top-k lists.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -266,10 +264,8 @@ def top_k_per_tag(threads: DataFrame, bounds: tuple[int, ...] = (1, 10), k: int
     task move.
     """
     long = threads.unpivot(["link_id", "n_comments"], list(schemas.TAG_NAMES), "tag", "average")
-    per_bound = reduce(
-        DataFrame.unionByName,
-        [long.where(F.col("n_comments") > b).withColumn("more_than", F.lit(b).cast("int")) for b in bounds],
-    )
+    bound = F.explode(F.array(*[F.lit(b).cast("int") for b in bounds]))
+    per_bound = long.select("*", bound.alias("more_than")).where(F.col("n_comments") > F.col("more_than"))
     w = Window.partitionBy("tag", "more_than").orderBy(F.col("average").desc(), F.col("link_id"))
     return (
         per_bound.withColumn("_rank", F.row_number().over(w))

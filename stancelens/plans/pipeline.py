@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from stancelens import schemas
 from stancelens.functions import text
 from stancelens.operators import classify, features, prepare
-from stancelens.operators.partitioning import spread
+from stancelens.operators.partitioning import right_size, spread
 from stancelens.sources import tables
 from stancelens.sources.stages import StageStore
 
@@ -116,7 +116,7 @@ class StancePipeline:
             v = prepare.with_binary_labels(self.vectorised())
             return v.select("id", features.FEATURES_COL, *schemas.TAG_NAMES)
 
-        return self.store.get_or_compute("training", compute)
+        return right_size(self.store.get_or_compute("training", compute))
 
     # -- models --------------------------------------------------------------------
     def classifier(self, tag_name: str) -> LogisticRegressionModel:
