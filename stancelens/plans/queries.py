@@ -16,10 +16,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stancelens import schemas, session
-from stancelens.functions import columns as C
 from stancelens.functions import text
 from stancelens.operators import activity, classify, features, prepare
 from stancelens.operators.partitioning import spread
@@ -446,7 +444,7 @@ def _roundtrip_rows(p: P.StancePipeline, vocab, fitted, loaded) -> DataFrame:
     fitted_cols = classify.predict_tags(counted, fitted)
     renamed = fitted_cols.withColumnsRenamed({f"{t}_pred": f"_{t}_fitted" for t in fitted})
     both = classify.predict_tags(renamed, loaded)
-    pairs = F.explode(
+    pairs = text.explode_array(
         F.array(
             *[
                 F.struct(F.lit(t).alias("tag"), F.col(f"_{t}_fitted").alias("pred_fitted"), F.col(f"{t}_pred").alias("pred_loaded"))
@@ -787,3 +785,38 @@ def streaming_merge_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 STREAMING_MERGE_REVISIONS_SQL = MERGE_COMMENT_REVISIONS_SQL
+
+
+def model_report_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every stance report over the corpus scored by the fitted classifiers,
+    written as one CSV folder per report and subject and read back."""
+    from stancelens.plans import report_suite as RS
+
+    t = _tables(spark, sf_dir)
+    scored = _pipeline(spark, sf_dir, "model_report_suite").run()
+    path = session.workspace(spark, "queries", "model_report_suite", "reports")
+    RS.write_report_suite(RS.report_suite(scored, t.submissions(), t.regions()), path)
+    return RS.read_report_suite(spark, path)
+
+
+# -- raw input formats ---------------------------------------------------------------------
+
+def ingest_comments_file(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """Kept comments from a raw comments file (JSON lines by default)."""
+    from stancelens.sources import tables
+
+    return prepare.keep_comments(tables.read_raw_comments(spark, path, fmt or "json"))
+
+
+def ingest_submissions_file(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """Submissions from a raw submissions file (JSON lines by default)."""
+    from stancelens.sources import tables
+
+    return tables.read_submissions(spark, path, fmt or "json")
+
+
+def ingest_annotations_file(spark: SparkSession, path: str, fmt: str | None = None, null_value: str | None = None) -> DataFrame:
+    """Annotations from a CSV file with a header, every value as written."""
+    from stancelens.sources import tables
+
+    return tables.read_annotations(spark, path, fmt or "csv", null_value)

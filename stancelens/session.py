@@ -4,8 +4,8 @@ Jobs that store stages, models or streaming checkpoints need a folder every
 executor can reach. On a cluster that is the shared folder named by the
 session's ``spark.checkpoint.dir`` setting; the library never picks a
 machine-local folder there. Only a ``local[...]`` session without the setting
-gets a fresh temporary folder, which is then also registered as the
-session's checkpoint folder.
+gets a temporary folder (one per Spark context), which also becomes the
+context's checkpoint folder if it has none.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Temporary roots made for local sessions without the setting, per context.
+_LOCAL_ROOTS: dict[int, str] = {}
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder (see the module docstring)."""
@@ -29,8 +32,10 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
             )
-        root = tempfile.mkdtemp(prefix="stancelens-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        key = id(spark.sparkContext._jsc)
+        if key not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="stancelens-")
+        root = _LOCAL_ROOTS[key]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")

@@ -23,12 +23,21 @@ def _format_of(path: str) -> str:
     return "parquet"
 
 
-def read_input(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None) -> DataFrame:
-    """Read one input with a declared schema; CSV files carry a header row."""
+def read_input(
+    spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None, null_value: str | None = None
+) -> DataFrame:
+    """Read one input with a declared schema; CSV files carry a header row.
+
+    For CSV, ``null_value`` names the text that stands for a missing value;
+    by default an empty field is missing, which also reads a quoted empty
+    string as missing.
+    """
     fmt = fmt or _format_of(path)
     reader = spark.read.schema(schema)
     if fmt == "csv":
         reader = reader.option("header", True).option("enforceSchema", False)
+        if null_value is not None:
+            reader = reader.option("nullValue", null_value)
     return reader.format(fmt).load(path)
 
 
@@ -51,9 +60,9 @@ def read_submissions(spark: SparkSession, path: str, fmt: str | None = None) ->
     return read_input(spark, path, schemas.SUBMISSION_SCHEMA, fmt)
 
 
-def read_annotations(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def read_annotations(spark: SparkSession, path: str, fmt: str | None = None, null_value: str | None = None) -> DataFrame:
     """Hand-made annotations, every column as text exactly as written."""
-    return read_input(spark, path, schemas.ANNOTATION_SCHEMA, fmt)
+    return read_input(spark, path, schemas.ANNOTATION_SCHEMA, fmt, null_value)
 
 
 def read_revisions(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
