@@ -347,14 +347,13 @@ def build_training_set(spark: SparkSession, sf_dir: str) -> DataFrame:
     vocabulary model is saved on the way.
     """
     p = _pipeline(spark, sf_dir, "build_training_set")
-    training = p.training()
+    p.training()
     tok = p.tokenised()
     keyed = tok.withColumn("_k", F.xxhash64("id", "text"))
     vocab_terms = spark.createDataFrame([(t,) for t in p.vocabulary().vocabulary], "term string")
     per_row = features.term_counts(keyed.dropDuplicates(["_k"]), vocab_terms, id_col="_k")
     n_terms = per_row.groupBy("_k").agg(F.sum("n").alias("n_terms"))
     labelled = prepare.with_binary_labels(keyed).join(n_terms, "_k", "left")
-    training.count()
     return labelled.select(
         "id", *schemas.TAG_NAMES, F.coalesce(F.col("n_terms"), F.lit(0)).cast("long").alias("n_terms")
     )
