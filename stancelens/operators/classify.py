@@ -94,18 +94,23 @@ def probability_of(df: DataFrame, model: LogisticRegressionModel, tag: schemas.T
     )
 
 
-def area_under_roc(df: DataFrame, score_col: str, label_col: str) -> tuple[int, int, float | None]:
+def area_under_roc(
+    df: DataFrame, score_col: str, label_col: str, counts: tuple[int, int] | None = None
+) -> tuple[int, int, float | None]:
     """``(n_pos, n_neg, auc)``: the chance a random positive outranks a random
     negative, ties counting one half; ``auc`` is None with only one class.
 
     Uses MLlib's exact (un-binned) ROC, which sorts the scores across the
-    cluster instead of gathering them.
+    cluster instead of gathering them. ``counts`` (positives, negatives)
+    skips the counting pass when the caller already knows them.
     """
-    counts = df.agg(
-        F.sum(F.when(F.col(label_col) == 1, 1).otherwise(0)).alias("pos"),
-        F.sum(F.when(F.col(label_col) == 0, 1).otherwise(0)).alias("neg"),
-    ).first()
-    n_pos, n_neg = int(counts.pos or 0), int(counts.neg or 0)
+    if counts is None:
+        row = df.agg(
+            F.sum(F.when(F.col(label_col) == 1, 1).otherwise(0)).alias("pos"),
+            F.sum(F.when(F.col(label_col) == 0, 1).otherwise(0)).alias("neg"),
+        ).first()
+        counts = (int(row.pos or 0), int(row.neg or 0))
+    n_pos, n_neg = counts
     if n_pos == 0 or n_neg == 0:
         return n_pos, n_neg, None
     evaluator = BinaryClassificationEvaluator(
@@ -138,16 +143,29 @@ def fold_metrics(
         FEATURES_COL, F.col(tag.name).cast("double").alias(tag.name), fold_of(F.col("id"), n_folds).alias("_fold")
     ).cache()
     try:
+        # Size and class mix of every fold in one pass.
+        per_fold = {
+            r["_fold"]: (int(r.pos), int(r.neg))
+            for r in data.groupBy("_fold")
+            .agg(
+                F.sum(F.when(F.col(tag.name) == 1, 1).otherwise(0)).alias("pos"),
+                F.sum(F.when(F.col(tag.name) == 0, 1).otherwise(0)).alias("neg"),
+            )
+            .collect()
+        }
+        total = tuple(sum(c[i] for c in per_fold.values()) for i in (0, 1))
         tasks = [(float(r), k) for r in reg_params for k in range(n_folds)]
 
         def run(task):
             reg, k = task
-            train = data.where(F.col("_fold") != k)
-            test = data.where(F.col("_fold") == k)
-            row = {"tag": tag.name, "reg_param": reg, "fold": k, "n_test": test.count(), "auc": None}
-            if row["n_test"] and train.limit(1).count():
-                model = fit_classifier(train, tag, reg)
-                _, _, row["auc"] = area_under_roc(probability_of(test, model, tag, "_p"), "_p", tag.name)
+            pos, neg = per_fold.get(k, (0, 0))
+            row = {"tag": tag.name, "reg_param": reg, "fold": k, "n_test": pos + neg, "auc": None}
+            # A held-out fold with one class has no AUC, and one holding
+            # every row leaves nothing to train on: no fit is needed.
+            if pos and neg and (total[0] + total[1] > pos + neg):
+                model = fit_classifier(data.where(F.col("_fold") != k), tag, reg)
+                test = probability_of(data.where(F.col("_fold") == k), model, tag, "_p")
+                _, _, row["auc"] = area_under_roc(test, "_p", tag.name, (pos, neg))
             return row
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
