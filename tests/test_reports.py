@@ -87,3 +87,18 @@ def test_reports_ignore_partitioning(scored, regions):
     a = _rows(R.state_sentiment(scored, regions, "demP"))
     b = _rows(R.state_sentiment(scored.repartition(5), regions, "demP"))
     assert a == b
+
+
+def test_report_suite_csv_layout(spark, scored, subs, regions, scratch_dir):
+    import os
+
+    from stancelens.plans.report_suite import read_report_suite, write_report_suite
+
+    suite = report_suite(scored, subs, regions)
+    path = os.path.join(scratch_dir, "suite")
+    write_report_suite(suite, path)
+    folder = os.path.join(path, "report=daily_sentiment", "subject=dem")
+    files = [f for f in os.listdir(folder) if f.endswith(".csv")]
+    with open(os.path.join(folder, files[0])) as f:
+        assert f.readline().strip() == "group_key,score,v1,v2"
+    assert _rows(read_report_suite(spark, path)) == _rows(suite)

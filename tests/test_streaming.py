@@ -29,3 +29,32 @@ def test_stream_revisions_equal_batch_merge(spark, small_dir, scratch_dir):
     streamed = Snapshots(spark, scratch_dir + "/m/table").latest()
     merged, _ = prepare.merge_revisions(base, spark.read.parquet(os.path.join(small_dir, "comment_revisions.parquet")))
     assert _rows(streamed) == _rows(merged)
+
+
+def test_running_thread_counts_equal_batch(spark, small_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    root, ckpt = scratch_dir + "/s", scratch_dir + "/c"
+    for _ in range(2):
+        jobs.running_aggregate(jobs.thread_counts(sources.comment_stream(spark, small_dir, "comments.parquet")), root, ckpt)
+    streamed = Snapshots(spark, root).latest()
+    batch = spark.read.parquet(os.path.join(small_dir, "comments.parquet")).groupBy("link_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.max("created_utc").alias("last_created_utc")
+    )
+    assert _rows(streamed) == _rows(batch)
+
+
+def test_running_daily_shares_count_late_rows(spark, scratch_dir):
+    # Made-up scored rows, written as two files that arrive one per batch;
+    # the second file holds a row posted on the first day.
+    day1, day2 = 1478649599, 1478649600
+    cols = "id string, created_utc long, demP_pred double, demN_pred double"
+    spark.createDataFrame([("a", day1, 1.0, 0.0), ("b", day2, 0.0, 1.0)], cols).write.parquet(scratch_dir + "/in/part1")
+    spark.createDataFrame([("c", day1, 0.0, 0.0)], cols).write.parquet(scratch_dir + "/in/part2")
+    from pyspark.sql import types as T
+
+    schema = T.StructType.fromDDL(cols)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(scratch_dir + "/in/*")
+    jobs.running_aggregate(jobs.daily_sums(stream, "dem"), scratch_dir + "/out", scratch_dir + "/ck")
+    got = [(str(r.date), r.sentiment_p, r.sentiment_n) for r in jobs.daily_shares(Snapshots(spark, scratch_dir + "/out").latest()).collect()]
+    assert got == [("2016-11-08", 0.5, 0.0), ("2016-11-09", 0.0, 1.0)]
