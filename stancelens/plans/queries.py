@@ -216,13 +216,21 @@ def text_feature_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     return text.feature_terms(_bodies(spark, sf_dir), keep=["id"], out="terms")
 
 
+def sanitize_file(spark: SparkSession, in_path: str, out_path: str, fmt: str | None = None) -> DataFrame:
+    """Normalise every body of a raw comments file (JSON lines, Parquet or
+    CSV; no filter) into ``id, clean, unigrams, bigrams, trigrams``, write
+    them to ``out_path`` as Parquet and return a read of that folder."""
+    from stancelens.sources import tables
+
+    bodies = spread(tables.read_raw_comments(spark, in_path, fmt).select("id", "body"))
+    text.sanitize(bodies, keep=["id"]).write.mode("errorifexists").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def sanitize_comments_file(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Normalise every body of the raw comments file (no filter) and write
-    the clean text and n-gram strings to an output folder; returns a read of
-    that folder."""
+    """The comments table normalised by :func:`sanitize_file` into a fresh folder."""
     out = session.workspace(spark, "queries", "sanitize_comments_file")
-    _sanitized(spark, sf_dir).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    return sanitize_file(spark, _tables(spark, sf_dir).path("comments"), out)
 
 
 # -- labels and training data ----------------------------------------------------------
@@ -819,3 +827,104 @@ def ingest_annotations_file(spark: SparkSession, path: str, fmt: str | None = No
     from stancelens.sources import tables
 
     return tables.read_annotations(spark, path, fmt or "csv", null_value)
+
+
+# -- SQL statements of the text steps (DuckDB regular expressions) -----------------------
+
+_WS_SQL = "[\\t\\n\\x0B\\f\\r\\x{1C}-\\x{1F} \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+_PREPARED_SQL = (
+    "regexp_replace(regexp_replace(' ' || body || ' ', '" + _WS_SQL + "', ' ', 'g'), "
+    "'\\[([^\\]]*)\\]\\([^)]*\\)', '\\1', 'g')"
+)
+_NORMALISED_SQL = "lower(regexp_replace(" + _PREPARED_SQL + ", 'http[^ ]+\\.[^ ]+ ', ' ', 'g'))"
+_TOKENS_SQL = "regexp_extract_all(" + _NORMALISED_SQL + ", '" + text.TOKEN_PATTERN.replace("'", "''") + "')"
+
+TEXT_WHITESPACE_SQL = "SELECT id, regexp_replace(body, '" + _WS_SQL + "', ' ', 'g') AS text FROM comments"
+TEXT_UNWRAP_LINKS_SQL = "SELECT id, regexp_replace(body, '\\[([^\\]]*)\\]\\([^)]*\\)', '\\1', 'g') AS text FROM comments"
+TEXT_STRIP_URLS_SQL = (
+    "SELECT id, trim(regexp_replace(" + _PREPARED_SQL + ", 'http[^ ]+\\.[^ ]+ ', ' ', 'g'), ' ') AS text FROM comments"
+)
+TEXT_TOKENS_SQL = "SELECT id, " + _TOKENS_SQL + " AS tokens FROM comments"
+TEXT_CLEAN_SQL = "SELECT id, array_to_string(" + _TOKENS_SQL + ", ' ') AS clean FROM comments"
+
+_MARKS_SQL = "('.', ',', '?', '!', ':', ';')"
+_TOKENS_CTE = "WITH t AS (SELECT id, body, " + _TOKENS_SQL + " AS tk FROM comments)\n"
+_UNI_SQL = "list_filter({tk}, lambda x: x NOT IN " + _MARKS_SQL + ")"
+_BI_SQL = (
+    "list_filter(list_transform(range(1, len({tk})), lambda i: CASE WHEN {tk}[i] NOT IN " + _MARKS_SQL
+    + " AND {tk}[i + 1] NOT IN " + _MARKS_SQL + " THEN {tk}[i] || '_' || {tk}[i + 1] END), lambda g: g IS NOT NULL)"
+)
+_TRI_SQL = (
+    "list_filter(list_transform(range(1, len({tk}) - 1), lambda i: CASE WHEN {tk}[i] NOT IN " + _MARKS_SQL
+    + " AND {tk}[i + 1] NOT IN " + _MARKS_SQL + " AND {tk}[i + 2] NOT IN " + _MARKS_SQL
+    + " THEN {tk}[i] || '_' || {tk}[i + 1] || '_' || {tk}[i + 2] END), lambda g: g IS NOT NULL)"
+)
+
+
+def _grams_sql(kind: str, tk: str = "tk") -> str:
+    return {"uni": _UNI_SQL, "bi": _BI_SQL, "tri": _TRI_SQL}[kind].format(tk=tk)
+
+
+TEXT_UNIGRAMS_SQL = _TOKENS_CTE + "SELECT id, array_to_string(" + _grams_sql("uni") + ", ' ') AS unigrams FROM t"
+TEXT_BIGRAMS_SQL = _TOKENS_CTE + "SELECT id, array_to_string(" + _grams_sql("bi") + ", ' ') AS bigrams FROM t"
+TEXT_TRIGRAMS_SQL = _TOKENS_CTE + "SELECT id, array_to_string(" + _grams_sql("tri") + ", ' ') AS trigrams FROM t"
+TEXT_SANITIZE_SQL = (
+    _TOKENS_CTE
+    + "SELECT id, array_to_string(tk, ' ') AS clean, array_to_string(" + _grams_sql("uni") + ", ' ') AS unigrams, "
+    + "array_to_string(" + _grams_sql("bi") + ", ' ') AS bigrams, array_to_string(" + _grams_sql("tri") + ", ' ') AS trigrams FROM t"
+)
+SANITIZE_COMMENTS_FILE_SQL = TEXT_SANITIZE_SQL
+
+
+def _or_empty_sql(g: str) -> str:
+    return f"CASE WHEN len({g}) = 0 THEN [''] ELSE {g} END"
+
+
+TEXT_FEATURE_TERMS_SQL = (
+    "WITH t AS (SELECT id, COALESCE(" + _TOKENS_SQL + ", []) AS tk FROM comments)\n"
+    + "SELECT id, list_concat(list_concat(" + _or_empty_sql(_grams_sql("uni")) + ", " + _or_empty_sql(_grams_sql("bi"))
+    + "), " + _or_empty_sql(_grams_sql("tri")) + ") AS terms FROM t"
+)
+
+
+def _feature_terms_sql(source: str, keep: str) -> str:
+    """SELECT keep..., terms FROM source, with terms built as text_feature_terms."""
+    tokens = _TOKENS_SQL
+    return (
+        f"(WITH t AS (SELECT {keep}, COALESCE({tokens}, []) AS tk FROM ({source}) src)\n"
+        f"SELECT {keep}, list_concat(list_concat({_or_empty_sql(_grams_sql('uni'))}, {_or_empty_sql(_grams_sql('bi'))}), "
+        f"{_or_empty_sql(_grams_sql('tri'))}) AS terms FROM t)"
+    )
+
+
+_TOKENISED_SQL = _feature_terms_sql(LABEL_COMMENTS_SQL, "id, labeldem, labelgop, labeldjt")
+
+TOKENISE_LABELLED_SQL = f"SELECT id, labeldem, labelgop, labeldjt, terms AS text FROM {_TOKENISED_SQL} x"
+
+_TERM_ROWS_SQL = "(SELECT rid, unnest(terms) AS term FROM (SELECT row_number() OVER () AS rid, terms FROM {src} y) z)"
+
+VOCABULARY_SQL = (
+    "SELECT term, CAST(COUNT(DISTINCT rid) AS BIGINT) AS doc_count, CAST(COUNT(*) AS BIGINT) AS total_count "
+    f"FROM {_TERM_ROWS_SQL.format(src=_TOKENISED_SQL)} w GROUP BY term HAVING COUNT(DISTINCT rid) >= 5"
+)
+
+TERM_COUNTS_SQL = f"""
+WITH v AS ({VOCABULARY_SQL}),
+r AS (SELECT row_number() OVER () AS rid, id, terms FROM {_TOKENISED_SQL} y),
+e AS (SELECT rid, id, unnest(terms) AS term FROM r)
+SELECT id, e.term, CAST(COUNT(*) AS BIGINT) AS n FROM e JOIN v ON v.term = e.term GROUP BY rid, id, e.term
+"""
+
+_KEPT_BODIES_SQL = f"SELECT body FROM ({KEPT_COMMENTS_SQL}) k"
+
+CORPUS_DOCUMENT_FREQUENCY_SQL = (
+    "SELECT term, CAST(COUNT(DISTINCT rid) AS BIGINT) AS doc_count, CAST(COUNT(*) AS BIGINT) AS total_count "
+    f"FROM {_TERM_ROWS_SQL.format(src=_feature_terms_sql(_KEPT_BODIES_SQL, 'body'))} w GROUP BY term HAVING COUNT(DISTINCT rid) >= 5"
+)
+
+APPROX_TOP_TERMS_SQL = f"""
+WITH t AS (SELECT {_TOKENS_SQL} AS tk FROM ({KEPT_COMMENTS_SQL}) src),
+u AS (SELECT unnest({_grams_sql('uni')}) AS term FROM t)
+SELECT term, CAST(COUNT(*) AS BIGINT) AS est_count FROM u WHERE term <> '' GROUP BY term
+ORDER BY est_count DESC, term LIMIT 100
+"""

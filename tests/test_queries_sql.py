@@ -34,6 +34,22 @@ CASES = {
     "streaming_ingest_comments": Q.STREAMING_INGEST_COMMENTS_SQL,
     "streaming_thread_counts": Q.STREAMING_THREAD_COUNTS_SQL,
     "streaming_merge_revisions": Q.STREAMING_MERGE_REVISIONS_SQL,
+    "text_whitespace": Q.TEXT_WHITESPACE_SQL,
+    "text_unwrap_links": Q.TEXT_UNWRAP_LINKS_SQL,
+    "text_strip_urls": Q.TEXT_STRIP_URLS_SQL,
+    "text_tokens": Q.TEXT_TOKENS_SQL,
+    "text_clean": Q.TEXT_CLEAN_SQL,
+    "text_unigrams": Q.TEXT_UNIGRAMS_SQL,
+    "text_bigrams": Q.TEXT_BIGRAMS_SQL,
+    "text_trigrams": Q.TEXT_TRIGRAMS_SQL,
+    "text_sanitize": Q.TEXT_SANITIZE_SQL,
+    "sanitize_comments_file": Q.SANITIZE_COMMENTS_FILE_SQL,
+    "text_feature_terms": Q.TEXT_FEATURE_TERMS_SQL,
+    "tokenise_labelled": Q.TOKENISE_LABELLED_SQL,
+    "vocabulary": Q.VOCABULARY_SQL,
+    "term_counts": Q.TERM_COUNTS_SQL,
+    "corpus_document_frequency": Q.CORPUS_DOCUMENT_FREQUENCY_SQL,
+    "approx_top_terms": Q.APPROX_TOP_TERMS_SQL,
 }
 
 
@@ -42,7 +58,11 @@ def test_query_matches_sql(spark, small_dir, name):
     assert_same(getattr(Q, name)(spark, small_dir), small_dir, CASES[name])
 
 
-@pytest.mark.parametrize("name", ["dedupe_comments", "merge_comment_revisions", "validate_annotations", "annotation_conflicts", "label_comments"])
+@pytest.mark.parametrize(
+    "name",
+    ["dedupe_comments", "merge_comment_revisions", "validate_annotations", "annotation_conflicts", "label_comments",
+     "text_sanitize", "text_feature_terms", "vocabulary"],
+)
 def test_query_matches_sql_on_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     assert_same(getattr(Q, name)(spark, odd), odd, CASES[name])
