@@ -928,3 +928,14 @@ u AS (SELECT unnest({_grams_sql('uni')}) AS term FROM t)
 SELECT term, CAST(COUNT(*) AS BIGINT) AS est_count FROM u WHERE term <> '' GROUP BY term
 ORDER BY est_count DESC, term LIMIT 100
 """
+
+VOCABULARY_ROUNDTRIP_SQL = f"SELECT term FROM ({VOCABULARY_SQL}) v"
+
+BUILD_TRAINING_SET_SQL = f"""
+WITH v AS ({VOCABULARY_SQL}),
+r AS (SELECT row_number() OVER () AS rid, id, labeldem, labelgop, labeldjt, terms FROM {_TOKENISED_SQL} y),
+e AS (SELECT rid, unnest(terms) AS term FROM r),
+c AS (SELECT rid, COUNT(*) AS n FROM e JOIN v ON v.term = e.term GROUP BY rid)
+SELECT r.id, {_binary_labels_sql('r.')}, CAST(COALESCE(c.n, 0) AS BIGINT) AS n_terms
+FROM r LEFT JOIN c ON c.rid = r.rid
+"""

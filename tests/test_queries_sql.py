@@ -47,6 +47,8 @@ CASES = {
     "text_feature_terms": Q.TEXT_FEATURE_TERMS_SQL,
     "tokenise_labelled": Q.TOKENISE_LABELLED_SQL,
     "vocabulary": Q.VOCABULARY_SQL,
+    "vocabulary_roundtrip": Q.VOCABULARY_ROUNDTRIP_SQL,
+    "build_training_set": Q.BUILD_TRAINING_SET_SQL,
     "term_counts": Q.TERM_COUNTS_SQL,
     "corpus_document_frequency": Q.CORPUS_DOCUMENT_FREQUENCY_SQL,
     "approx_top_terms": Q.APPROX_TOP_TERMS_SQL,
