@@ -25,3 +25,9 @@ def write_csv_report(df: DataFrame, path: str, single_file: bool = False) -> str
 def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV report written by :func:`write_csv_report`."""
     return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
+
+
+def write_csv_reports(df: DataFrame, path: str, by: list[str]) -> str:
+    """Write one CSV folder (with a header) per value of the ``by`` columns."""
+    df.write.mode("errorifexists").partitionBy(*by).option("header", True).csv(path)
+    return path
