@@ -58,3 +58,14 @@ def test_running_daily_shares_count_late_rows(spark, scratch_dir):
     jobs.running_aggregate(jobs.daily_sums(stream, "dem"), scratch_dir + "/out", scratch_dir + "/ck")
     got = [(str(r.date), r.sentiment_p, r.sentiment_n) for r in jobs.daily_shares(Snapshots(spark, scratch_dir + "/out").latest()).collect()]
     assert got == [("2016-11-08", 0.5, 0.0), ("2016-11-09", 0.0, 1.0)]
+
+
+def test_stream_scoring_equals_batch_scoring(spark, small_dir, scratch_dir):
+    from stancelens.plans.pipeline import Inputs, StancePipeline
+
+    p = StancePipeline(spark, scratch_dir + "/stages", Inputs.from_folder(small_dir))
+    batch = p.run()
+    vocab, models = p.vocabulary(), p.classifiers()
+    for _ in range(2):
+        jobs.score_stream(sources.comment_stream(spark, small_dir, "comments.parquet"), vocab, models, scratch_dir + "/t", scratch_dir + "/c")
+    assert _rows(spark.read.parquet(scratch_dir + "/t")) == _rows(batch)
