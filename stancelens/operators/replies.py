@@ -125,8 +125,51 @@ def reply_subtree_size(comments: DataFrame) -> DataFrame:
             )
             .checkpoint()
         )
+    if not state.where(F.col("anc").isNotNull()).isEmpty():
+        state = _fix_parent_loops(state, first, n)
     return state.join(children, "id", "left").select(
         "id",
         F.coalesce(F.col("n_replies"), F.lit(0)).cast("long").alias("n_replies"),
         F.col("t").alias("n_descendants"),
     )
+
+
+def _fix_parent_loops(state: DataFrame, first: DataFrame, n: int) -> DataFrame:
+    """Correct the counts of comments on a loop of parent links.
+
+    Comments still holding an ancestor after the doubling rounds belong to a
+    component whose parent links end in a loop. Every comment of such a
+    component lies below every comment on its loop, so a loop comment has
+    (component size - 1) descendants; the counts of the other comments are
+    already exact, as no loop comment lies below them. One more doubling
+    pass over those components finds, for each comment, a comment on its
+    loop and the loop's smallest id, which names the component.
+    """
+    looped = state.where(F.col("anc").isNotNull()).select("id")
+    ptr = (
+        first.join(looped, "id", "left_semi")
+        .select("id", F.col("anc").alias("jump"), F.least(F.col("id"), F.col("anc")).alias("mn"))
+        .checkpoint()
+    )
+    for _ in range(_max_rounds(n)):
+        look = ptr.select(F.col("id").alias("_j"), F.col("jump").alias("_jj"), F.col("mn").alias("_mn"))
+        ptr = (
+            ptr.join(look, F.col("jump") == F.col("_j"))
+            .select("id", F.col("_jj").alias("jump"), F.least(F.col("mn"), F.col("_mn")).alias("mn"))
+            .checkpoint()
+        )
+    # After the rounds, every pointer sits on its component's loop, and a
+    # loop comment's running minimum covers the whole loop.
+    on_loop = ptr.select(F.col("jump").alias("id")).distinct()
+    loop_min = ptr.join(on_loop, "id", "left_semi").select(F.col("id").alias("_l"), F.col("mn").alias("loop"))
+    component = ptr.join(loop_min, F.col("jump") == F.col("_l")).select("id", "loop")
+    sizes = component.groupBy("loop").agg(F.count(F.lit(1)).alias("_size"))
+    loop_counts = (
+        component.join(on_loop, "id", "left_semi")
+        .join(sizes, "loop")
+        .select("id", (F.col("_size") - 1).alias("_fixed"))
+    )
+    return (
+        state.join(loop_counts, "id", "left")
+        .select("id", F.lit(None).cast("string").alias("anc"), F.coalesce(F.col("_fixed"), F.col("t")).alias("t"))
+    )

@@ -126,3 +126,16 @@ def test_subtree_sizes_match_brute_force(spark):
             p = parent.get(p)
     got = {r.id: (r.n_replies, r.n_descendants) for r in replies.reply_subtree_size(_tree(spark, rows).select("id", "parent_id")).collect()}
     assert got == {i: (kids[i], desc[i]) for i in ids}
+
+
+def test_subtree_sizes_with_a_parent_loop(spark):
+    # a <- b <- c <- a forms a loop; d hangs below b, e below d; f is separate.
+    rows = [
+        ("a", "t3_x", "t1_c"), ("b", "t3_x", "t1_a"), ("c", "t3_x", "t1_b"),
+        ("d", "t3_x", "t1_b"), ("e", "t3_x", "t1_d"), ("f", "t3_x", "t3_x"), ("g", "t3_x", "t1_f"),
+    ]
+    got = {r.id: (r.n_replies, r.n_descendants) for r in replies.reply_subtree_size(_tree(spark, rows).select("id", "parent_id")).collect()}
+    assert got == {
+        "a": (1, 4), "b": (2, 4), "c": (1, 4),
+        "d": (1, 1), "e": (0, 0), "f": (1, 1), "g": (0, 0),
+    }
