@@ -98,3 +98,15 @@ def test_annotation_conflicts(spark):
     )
     got = [(r.Input_id, r.n_annotations, r.targets) for r in prepare.annotation_conflicts(ann).collect()]
     assert got == [("a", 2, ["gop"])]
+
+
+def test_utc_day_ignores_session_time_zone(spark):
+    df = spark.createDataFrame([(1478649599,), (1478649600,), (-1,)], "t long")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = [str(r.d) for r in df.select(C.utc_day(F.col("t")).alias("d")).collect()]
+            assert got == ["2016-11-08", "2016-11-09", "1969-12-31"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
