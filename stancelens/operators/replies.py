@@ -18,6 +18,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stancelens.operators.joins import join_small
 from stancelens.session import ensure_checkpoint_dir
 
 THREAD_PREFIX = "t3_"
@@ -57,12 +58,21 @@ def reply_depth(comments: DataFrame) -> DataFrame:
         active = state.where(~F.col("done"))
         if active.isEmpty():
             break
-        look = state.select(
-            F.col("id").alias("t_id"),
-            F.col("ptr").alias("t_ptr"),
-            F.col("dist").alias("t_dist"),
-            F.col("depth").alias("t_depth"),
-            F.col("done").alias("t_done"),
+        # Only the comments that unresolved ones point at are looked up; in
+        # later rounds that set is small and goes out as a checked broadcast,
+        # so the full table is scanned rather than shuffled.
+        targets = active.select(F.col("ptr").alias("t_id")).where(F.col("t_id").isNotNull()).distinct()
+        look = join_small(
+            state.select(
+                F.col("id").alias("t_id"),
+                F.col("ptr").alias("t_ptr"),
+                F.col("dist").alias("t_dist"),
+                F.col("depth").alias("t_depth"),
+                F.col("done").alias("t_done"),
+            ),
+            targets,
+            "t_id",
+            "left_semi",
         )
         j = active.join(look, F.col("ptr") == F.col("t_id"), "left")
         missing = F.col("t_id").isNull()
