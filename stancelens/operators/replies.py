@@ -61,7 +61,9 @@ def reply_depth(comments: DataFrame) -> DataFrame:
         # Only the comments that unresolved ones point at are looked up; in
         # later rounds that set is small and goes out as a checked broadcast,
         # so the full table is scanned rather than shuffled.
-        targets = active.select(F.col("ptr").alias("t_id")).where(F.col("t_id").isNotNull()).distinct()
+        targets = (
+            active.select(F.col("ptr").alias("t_id")).where(F.col("t_id").isNotNull()).distinct().checkpoint()
+        )
         look = join_small(
             state.select(
                 F.col("id").alias("t_id"),
