@@ -96,3 +96,9 @@ def test_cross_validation_folds_repeat(spark, training):
     assert sum(m["n_test"] for m in m1) == training.count()
     direct = classify.fit_classifier(training, tag)
     assert np.allclose(model.coefficients.toArray(), direct.coefficients.toArray(), atol=1e-6)
+
+
+def test_fold_metrics_single_class_tag_gives_null_auc(spark, training):
+    metrics = classify.fold_metrics(training, schemas.tag("demN"))
+    assert len(metrics) == 5 and all(m["auc"] is None for m in metrics)
+    assert sum(m["n_test"] for m in metrics) == training.count()

@@ -102,3 +102,15 @@ def test_report_suite_csv_layout(spark, scored, subs, regions, scratch_dir):
     with open(os.path.join(folder, files[0])) as f:
         assert f.readline().strip() == "group_key,score,v1,v2"
     assert _rows(read_report_suite(spark, path)) == _rows(suite)
+
+
+def test_top_k_per_tag_bounds_and_ties(spark):
+    from stancelens import schemas
+
+    rows = [("t1", 2), ("t2", 2), ("t3", 11), ("t4", 1)]
+    threads = spark.createDataFrame(
+        [(link, n, *[0.5] * len(schemas.TAG_NAMES)) for link, n in rows],
+        "link_id string, n_comments long, " + ", ".join(f"{t} double" for t in schemas.TAG_NAMES),
+    )
+    got = R.top_k_per_tag(threads, (1, 10), k=2).where("tag = 'demP'").collect()
+    assert sorted((r.more_than, r.link_id) for r in got) == [(1, "t1"), (1, "t2"), (10, "t3")]
