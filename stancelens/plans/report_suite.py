@@ -20,58 +20,81 @@ from pyspark.sql import types as T
 
 from stancelens import schemas
 from stancelens.functions import columns as C
+from stancelens.functions import text
 from stancelens.operators import reports as R
 
 SUITE_COLUMNS = ["report", "subject", "group_key", "score", "v1", "v2"]
 
 
-def _rows(df: DataFrame, report: str, subject: str, key: Column, v1: str, v2: str | None = None, score: str | None = None) -> DataFrame:
-    return df.select(
+def _row(report: str, subject: str, key: Column, v1: Column, v2: Column | None = None, score: Column | None = None) -> Column:
+    return F.struct(
         F.lit(report).alias("report"),
         F.lit(subject).alias("subject"),
         key.cast("string").alias("group_key"),
-        (F.col(score) if score else F.lit(None)).cast("long").alias("score"),
-        F.col(v1).cast("double").alias("v1"),
-        (F.col(v2) if v2 else F.lit(None)).cast("double").alias("v2"),
+        (score if score is not None else F.lit(None)).cast("long").alias("score"),
+        v1.cast("double").alias("v1"),
+        (v2 if v2 is not None else F.lit(None)).cast("double").alias("v2"),
     )
 
 
+def _all_rows(df: DataFrame, rows: list[Column]) -> DataFrame:
+    """Every report row one aggregate feeds, from a single projection of it."""
+    return df.select(text.explode_array(F.array(*rows)).alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in SUITE_COLUMNS])
+
+
 def report_suite(scored: DataFrame, submissions: DataFrame, regions: DataFrame, bounds: tuple[int, ...] = (1, 10), k: int = 10) -> DataFrame:
     """Every report as rows of one long table (see the module docstring).
 
     Four all-tag aggregations -- by day, state, comment score and thread --
-    are each defined once and every report is a projection of one of them,
-    so Spark runs each aggregation's scan and shuffle once for the whole
-    suite.
+    each feed all their reports through one projection that emits every
+    report row of a group at once, so each aggregation (and its scan and
+    shuffle) runs once; the top stories add one top-k pass over the thread
+    aggregate.
     """
     tags = list(schemas.TAG_NAMES)
-    day = scored.groupBy(C.utc_day(F.col("created_utc")).alias("date")).agg(*[F.avg(f"{t}_pred").alias(t) for t in tags])
-    state = R.state_filter(scored, regions).groupBy(F.col("author_flair_text").alias("state")).agg(
-        *[F.avg(f"{t}_pred").alias(t) for t in tags]
-    )
-    by_score = scored.where(F.col("score").isNotNull()).groupBy("score").agg(*[F.avg(f"{t}_pred").alias(t) for t in tags])
+
+    def shares(df: DataFrame, keys: list[Column]) -> DataFrame:
+        return df.groupBy(*keys).agg(*[F.avg(f"{t}_pred").alias(t) for t in tags])
+
+    day = shares(scored, [C.utc_day(F.col("created_utc")).alias("date")])
+    state = shares(R.state_filter(scored, regions), [F.col("author_flair_text").alias("state")])
+    by_score = shares(scored.where(F.col("score").isNotNull()), [F.col("score")])
     threads = R.thread_shares(scored)
     subs = submissions.select(F.col("id").alias("_sid"), F.col("title"), F.col("score").alias("sub_score"))
     with_subs = threads.join(subs, F.col("link_id") == F.col("_sid"))
 
-    parts = []
+    def pn(target: str) -> tuple[Column, Column]:
+        return F.col(f"{target}P"), F.col(f"{target}N")
+
+    day_rows = [_row("daily_sentiment", g, F.date_format("date", "yyyy-MM-dd"), *pn(g)) for g in schemas.TARGETS]
+    state_rows = [_row("state_sentiment", t, F.col("state"), F.col(t)) for t in tags] + [
+        _row("state_sentiment_gap", g, F.col("state"), F.abs(pn(g)[0] - pn(g)[1])) for g in schemas.TARGETS
+    ]
+    score_rows = [_row("sentiment_by_comment_score", g, F.col("score"), *pn(g)) for g in schemas.TARGETS]
+    sub_score = F.col("sub_score")
+    thread_rows = [
+        _row("sentiment_by_submission_score", g, F.col("link_id"), *pn(g), score=sub_score) for g in schemas.TARGETS
+    ] + [_row("combined_sentiment", "all", F.col("link_id"), F.col("combined_pos"), F.col("combined_neg"), score=sub_score)]
+
     top = R.top_k_per_tag(threads, bounds, k)
-    matched = subs.join(F.broadcast(top), F.col("_sid") == F.col("link_id"))
-    for b in bounds:
-        for t in tags:
-            sel = matched.where((F.col("tag") == t) & (F.col("more_than") == b))
-            parts.append(_rows(sel, f"top_stories_{b}", t, F.col("link_id"), "average"))
-    for t in tags:
-        parts.append(_rows(state, "state_sentiment", t, F.col("state"), t))
-    for target in schemas.TARGETS:
-        p, n = f"{target}P", f"{target}N"
-        gap = state.withColumn("_gap", F.abs(F.col(p) - F.col(n)))
-        parts.append(_rows(gap, "state_sentiment_gap", target, F.col("state"), "_gap"))
-        parts.append(_rows(day, "daily_sentiment", target, F.date_format("date", "yyyy-MM-dd"), p, n))
-        parts.append(_rows(by_score, "sentiment_by_comment_score", target, F.col("score"), p, n))
-        parts.append(_rows(with_subs, "sentiment_by_submission_score", target, F.col("link_id"), p, n, "sub_score"))
-    parts.append(_rows(with_subs, "combined_sentiment", "all", F.col("link_id"), "combined_pos", "combined_neg", "sub_score"))
-    return reduce(DataFrame.unionByName, parts)
+    top_rows = subs.join(F.broadcast(top), F.col("_sid") == F.col("link_id")).select(
+        F.concat(F.lit("top_stories_"), F.col("more_than").cast("string")).alias("report"),
+        F.col("tag").alias("subject"),
+        F.col("link_id").alias("group_key"),
+        F.lit(None).cast("long").alias("score"),
+        F.col("average").cast("double").alias("v1"),
+        F.lit(None).cast("double").alias("v2"),
+    )
+    return reduce(
+        DataFrame.unionByName,
+        [
+            top_rows,
+            _all_rows(state, state_rows),
+            _all_rows(day, day_rows),
+            _all_rows(by_score, score_rows),
+            _all_rows(with_subs, thread_rows),
+        ],
+    )
 
 
 SUITE_SCHEMA = T.StructType(
