@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancelens.session import checkpoint_root
+from stancelens.session import workspace
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,13 +23,15 @@ def fold(column: str, folds: int) -> Column:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder.
+    """Compute ``df`` once into a table in the shared checkpoint folder.
 
-    Later reads start from the files there, so lost executors cost a reread
-    and not a recomputation.
+    Later reads start from the files there, so lost executors cost a reread and
+    not a recomputation. Plans made from the table start anew and know its size.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = workspace(spark, "tables")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def bounded_sample(df: DataFrame, strata: list[str], rows: int, key: str = "doc_id") -> DataFrame:

@@ -12,7 +12,7 @@ joined. Four things keep that join small without losing a link:
   Each set can leave out that many of its most common segments.
 * Of the sets that agree on a segment, a few leaders are compared with all
   others first. What that connects needs no more comparisons; the rest goes on
-  with four times as many leaders.
+  with eight times as many leaders.
 * Each remaining pair is verified on its full sets.
 """
 
@@ -212,7 +212,7 @@ def class_components(docs: DataFrame, text: str, n: int, percent: int) -> DataFr
     left = saved(_rarest(saved(_agreeing(docs, text, n, percent))))
     members = saved(_members(docs, text, n, left.select("cls").distinct()))
     links = groups = tried = None
-    leaders = 1
+    leaders = 4
     while True:
         grouped = left.withColumn("component", F.col("cls"))
         if groups is not None:
@@ -235,7 +235,7 @@ def class_components(docs: DataFrame, text: str, n: int, percent: int) -> DataFr
         tried = pairs if tried is None else tried.union(pairs)
         groups = components(links)
         left = grouped.join(lead.select("sig", F.col("a").alias("cls")), ["sig", "cls"], "left_anti").select("sig", "cls")
-        leaders *= 4
+        leaders *= 8
     return groups if groups is not None else left.select(F.col("cls").alias("node"), F.col("cls").alias("component")).limit(0)
 
 
