@@ -39,11 +39,13 @@ SYMBOLS = ("*", "(", ")", "{", "}", "[", "]", "<", ">", "/", "+", "=", "_", "~",
 # U+205F and U+3000 (the characters Python's str.isspace() accepts).
 WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
 
-# A Markdown link; group 1 is its label.
-LINK_PATTERN = r"\[([^\]]*)\]\([^)]*\)"
+# A Markdown link with its label in group 1, or a bracket that starts none in
+# group 2. Taking the latter as a match keeps the search linear.
+LINK_PATTERN = r"\[([^\]]*+)\]\([^)]*+\)|(\[[^\]]*+)"
 
-# A bare web address up to and including the space that ends it.
-URL_PATTERN = r"http[^ ]+\.[^ ]+ "
+# A bare web address up to and including the space that ends it, or in group 1
+# a chunk that starts like one, which stays.
+URL_PATTERN = r"http[^ ]+\.[^ ]+ |(http[^ ]*+) "
 
 # One word character: anything but a space, a mark or a symbol. The ranges
 # !-, ./ :-@ [ ]-` {}~ cover exactly the six marks and 23 symbols.
@@ -64,7 +66,7 @@ def whitespace_to_space(text: Column) -> Column:
 
 def unwrap_links(text: Column) -> Column:
     """``[label](target)`` becomes ``label``, scanning left to right once."""
-    return F.regexp_replace(text, LINK_PATTERN, "$1")
+    return F.regexp_replace(text, LINK_PATTERN, "$1$2")
 
 
 def delete_urls(padded: Column) -> Column:
@@ -73,7 +75,7 @@ def delete_urls(padded: Column) -> Column:
     Expects text padded with a trailing space, as :func:`normalised_text`
     builds it, so an address at the very end is found as well.
     """
-    return F.regexp_replace(padded, URL_PATTERN, " ")
+    return F.regexp_replace(padded, URL_PATTERN, "$1 ")
 
 
 def prepared_text(body: Column) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stancelens.functions import columns as C
-from stancelens.operators.joins import join_small
 
 DELETED_AUTHOR = "[deleted]"
 LATE_AFTER_SECONDS = 30 * 86400
@@ -77,4 +76,4 @@ def approx_score_quantiles_by_day(comments: DataFrame, accuracy: int = 10_000) -
 
 def known_comment_ids(comments: DataFrame, ids: DataFrame, id_col: str = "id") -> DataFrame:
     """The subset of ``ids`` that occurs among comment ids (semi-join)."""
-    return join_small(comments.select(id_col), ids.select(id_col).distinct(), id_col, "left_semi").distinct()
+    return comments.select(id_col).join(ids.select(id_col).distinct(), id_col, "left_semi").distinct()

@@ -68,7 +68,6 @@ def predict_tag(df: DataFrame, model: LogisticRegressionModel, tag: schemas.Tag)
     model.setPredictionCol(cols["predictionCol"])
     model.setProbabilityCol(cols["probabilityCol"])
     model.setRawPredictionCol(cols["rawPredictionCol"])
-    model.setThreshold(tag.threshold)
     out = model.transform(df)
     return out.drop(cols["probabilityCol"], cols["rawPredictionCol"])
 

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stancelens.functions import text
-from stancelens.operators.joins import join_small
 
 MIN_DOCS = 5
 MAX_TERMS = 262_144
@@ -104,7 +103,7 @@ def term_counts(tokenised: DataFrame, vocab: DataFrame, terms_col: str = "text",
         .where(F.col("t").isNotNull())
         .select(id_col, F.col("t.term").alias("term"), F.col("t.n").alias("n"))
     )
-    return join_small(tf, vocab.select("term"), "term", "left_semi").select(id_col, "term", "n")
+    return tf.join(vocab.select("term"), "term", "left_semi").select(id_col, "term", "n")
 
 
 def corpus_document_frequency(kept: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:

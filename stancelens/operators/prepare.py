@@ -10,13 +10,12 @@ Parquet reader as pushed ``StringContains`` predicates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stancelens import schemas
 from stancelens.functions import columns as C
 from stancelens.functions import text
-from stancelens.operators.joins import join_small
 
 SARCASM_MARKER = "/s"
 QUOTE_MARKER = "&gt"
@@ -83,7 +82,7 @@ def label_comments(kept: DataFrame, annotations: DataFrame) -> DataFrame:
     ann = annotations.select(
         F.col("Input_id").alias("_ann_id"), "labeldem", "labelgop", "labeldjt"
     )
-    joined = join_small(kept.select("id", "body"), ann, F.col("id") == F.col("_ann_id"))
+    joined = kept.select("id", "body").join(ann, F.col("id") == F.col("_ann_id"))
     return joined.select("id", "body", "labeldem", "labelgop", "labeldjt")
 
 
@@ -115,7 +114,7 @@ def validate_annotations(annotations: DataFrame, comments: DataFrame) -> DataFra
     """
     wanted = annotations.select(F.col("Input_id").alias("id")).distinct()
     known = (
-        join_small(comments.select("id"), wanted, "id", "left_semi")
+        comments.select("id").join(wanted, "id", "left_semi")
         .distinct()
         .select(F.col("id").alias("_known_id"))
     )
@@ -181,8 +180,12 @@ def merge_revisions(base: DataFrame, revisions: DataFrame) -> tuple[DataFrame, D
 
     Returns ``(merged, quarantine)``; the quarantine holds the revisions
     whose comment id is not in ``base``. The revision feed is aggregated per
-    id first, so the base table is joined once and, when the aggregated feed
-    passes the broadcast size check, never shuffled.
+    id first, so the base table is joined once.
+
+    A base with the columns ``body_at`` and ``author_at`` (when body and author
+    were last set) keeps them up to date. Feeds merged one after the other then
+    give the same table in any order, as a body is compared with its own time
+    and not with that of a later change of score.
     """
     ro = F.col("retrieved_on")
     upd = revisions.groupBy(F.col("id").alias("_rid")).agg(
@@ -193,20 +196,24 @@ def merge_revisions(base: DataFrame, revisions: DataFrame) -> tuple[DataFrame, D
         F.max_by("author", F.when(F.col("author").isNotNull(), ro)).alias("_author"),
         F.max(F.when(F.col("author").isNotNull(), ro)).alias("_author_ro"),
     )
-    joined = join_small(base, upd, F.col("id") == F.col("_rid"), "left")
+    joined = base.join(upd, F.col("id") == F.col("_rid"), "left")
     base_ro = F.col("retrieved_on")
 
-    def newer(value: str, at: str) -> F.Column:
-        return F.when(F.col(at) > base_ro, F.col(value))
+    def newer(value: str, at: str, than: Column | None = None) -> Column:
+        return F.when(F.col(at) > (base_ro if than is None else than), F.col(value))
+
+    body_at, author_at = (F.col(c) if c in base.columns else base_ro for c in ("body_at", "author_at"))
 
     replaced = {
         "score": F.coalesce(newer("_score", "_ro"), F.col("score")),
         "retrieved_on": F.coalesce(newer("_ro", "_ro"), base_ro),
-        "body": F.coalesce(newer("_body", "_body_ro"), F.col("body")),
-        "author": F.coalesce(newer("_author", "_author_ro"), F.col("author")),
+        "body": F.coalesce(newer("_body", "_body_ro", body_at), F.col("body")),
+        "author": F.coalesce(newer("_author", "_author_ro", author_at), F.col("author")),
+        "body_at": F.greatest(body_at, "_body_ro"),
+        "author_at": F.greatest(author_at, "_author_ro"),
     }
     merged = joined.select(*[replaced.get(c, F.col(c)).alias(c) for c in base.columns])
     rev_ids = revisions.select(F.col("id")).distinct()
-    known = join_small(base.select("id"), rev_ids, "id", "left_semi").distinct()
-    quarantine = join_small(revisions, known, "id", "left_anti")
+    known = base.select("id").join(rev_ids, "id", "left_semi").distinct()
+    quarantine = revisions.join(known, "id", "left_anti")
     return merged, quarantine

@@ -15,20 +15,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stancelens.operators.joins import join_small
 from stancelens.session import ensure_checkpoint_dir
 
 THREAD_PREFIX = "t3_"
 
 
-def _parent_comment(parent_id):
-    """The parent comment's id, or NULL for a top-level comment."""
-    return F.when(~parent_id.startswith(THREAD_PREFIX), F.expr("substring(parent_id, 4)"))
-
-
 def _max_rounds(n_nodes: int) -> int:
     return max(1, math.ceil(math.log2(max(n_nodes, 2)))) + 2
 
@@ -59,24 +53,18 @@ def reply_depth(comments: DataFrame) -> DataFrame:
         if active.isEmpty():
             break
         # Only the comments that unresolved ones point at are looked up; in
-        # later rounds that set is small and goes out as a checked broadcast,
-        # so the full table is scanned rather than shuffled.
+        # later rounds that set is small.
         targets = (
             active.select(F.col("ptr").alias("t_id")).where(F.col("t_id").isNotNull()).distinct().checkpoint()
         )
-        look = join_small(
-            state.select(
-                F.col("id").alias("t_id"),
-                F.col("ptr").alias("t_ptr"),
-                F.col("dist").alias("t_dist"),
-                F.col("depth").alias("t_depth"),
-                F.col("done").alias("t_done"),
-            ),
-            targets,
-            "t_id",
-            "left_semi",
-        )
-        j = active.join(look, F.col("ptr") == F.col("t_id"), "left")
+        look = state.select(
+            F.col("id").alias("t_id"),
+            F.col("ptr").alias("t_ptr"),
+            F.col("dist").alias("t_dist"),
+            F.col("depth").alias("t_depth"),
+            F.col("done").alias("t_done"),
+        ).join(targets, "t_id", "left_semi")
+        j = active.join(look, _spread("ptr") == F.col("t_id"), "left")
         missing = F.col("t_id").isNull()
         jumped = F.col("dist") + F.col("t_dist")
         stepped = j.select(
@@ -92,6 +80,15 @@ def reply_depth(comments: DataFrame) -> DataFrame:
     return state.select("id", "link_id", F.when(F.col("done"), F.col("depth")).cast("int").alias("depth"))
 
 
+def _spread(pointer: str) -> Column:
+    """A join key that matches nothing where the pointer is NULL.
+
+    It is a different one for each comment (ids have no dash), so the many
+    top-level comments don't meet in one task.
+    """
+    return F.coalesce(F.col(pointer), F.concat(F.lit("-"), F.col("id")))
+
+
 def reply_subtree_size(comments: DataFrame) -> DataFrame:
     """``id, n_replies, n_descendants`` for one row per comment id.
 
@@ -108,7 +105,7 @@ def reply_subtree_size(comments: DataFrame) -> DataFrame:
     ids = nodes.select(F.col("id").alias("_pid"))
     parent = nodes.select("id", F.when(~F.col("parent_id").startswith(THREAD_PREFIX), F.expr("substring(parent_id, 4)")).alias("p"))
     # Keep a pointer only when the parent comment exists.
-    first = parent.join(ids, F.col("p") == F.col("_pid"), "left").select(
+    first = parent.join(ids, _spread("p") == F.col("_pid"), "left").select(
         "id", F.when(F.col("_pid").isNotNull(), F.col("p")).alias("anc")
     )
     children = first.where(F.col("anc").isNotNull()).groupBy(F.col("anc").alias("id")).agg(
@@ -129,7 +126,7 @@ def reply_subtree_size(comments: DataFrame) -> DataFrame:
         look = state.select(F.col("id").alias("_aid"), F.col("anc").alias("_anc2"))
         state = (
             state.join(pushed, "id", "left")
-            .join(look, F.col("anc") == F.col("_aid"), "left")
+            .join(look, _spread("anc") == F.col("_aid"), "left")
             .select(
                 "id",
                 F.col("_anc2").alias("anc"),

@@ -17,12 +17,8 @@ from pyspark.sql import functions as F
 
 from stancelens import schemas
 from stancelens.functions import columns as C
-from stancelens.operators.joins import checked_broadcast
 from stancelens.operators.prepare import latest_version
 
-# Upper bound on the size of a region table (states and the like).
-MAX_REGIONS = 10_000
-
 
 def _pred(tag: schemas.Tag | str) -> Column:
     name = tag if isinstance(tag, str) else tag.name
@@ -36,20 +32,10 @@ def _target_means(target: str, pos_name: str, neg_name: str) -> list[Column]:
 
 # -- regions -------------------------------------------------------------------
 
-def state_names(regions: DataFrame, max_regions: int = MAX_REGIONS) -> list[str]:
-    """Names of the regions flagged as states (a bounded dimension table)."""
-    rows = regions.where(F.col("is_state")).select("name").distinct().limit(max_regions + 1).collect()
-    if len(rows) > max_regions:
-        raise ValueError(f"region table has more than {max_regions} states")
-    return sorted(r.name for r in rows if r.name is not None)
-
-
 def state_filter(scored: DataFrame, regions: DataFrame) -> DataFrame:
-    """Rows whose flair equals a state name exactly (case and spaces matter).
-
-    The list is a literal ``IN`` predicate, which reaches the Parquet scan.
-    """
-    return scored.where(F.col("author_flair_text").isin(state_names(regions)))
+    """Rows whose flair equals a state name exactly (case and spaces matter)."""
+    states = regions.where(F.col("is_state")).select(F.col("name").alias("_state")).distinct()
+    return scored.join(states, F.col("author_flair_text") == F.col("_state"), "left_semi")
 
 
 # -- per-target reports ----------------------------------------------------------
@@ -97,9 +83,7 @@ def census_region_sentiment(scored: DataFrame, regions: DataFrame, target: str =
     states = regions.where(F.col("is_state")).select(
         F.col("name").alias("_state"), "census_region"
     ).dropDuplicates(["_state"])
-    joined = scored.join(
-        checked_broadcast(states, MAX_REGIONS), F.col("author_flair_text") == F.col("_state")
-    )
+    joined = scored.join(states, F.col("author_flair_text") == F.col("_state"))
     return joined.groupBy("census_region").agg(
         *_target_means(target, "sentiment_p", "sentiment_n"), F.count(F.lit(1)).alias("n_comments")
     )
@@ -135,6 +119,31 @@ def thread_sentiment(scored: DataFrame, target: str = "dem") -> DataFrame:
     )
 
 
+def author_stance_profile(scored: DataFrame) -> DataFrame:
+    """Comment count and ``<tag>_share`` of every tag per author.
+
+    Authors are compared as exact text. ``[deleted]`` stands for many lost
+    accounts and is left out, as are rows without an author.
+    """
+    known = scored.where(F.col("author") != "[deleted]")
+    shares = [F.avg(_pred(t)).alias(f"{t}_share") for t in schemas.TAG_NAMES]
+    return known.groupBy("author").agg(F.count(F.lit(1)).alias("n_comments"), *shares)
+
+
+def thread_polarisation(scored: DataFrame) -> DataFrame:
+    """Share of a thread's comments that like one target and dislike another.
+
+    One row per thread and ordered pair of different targets: ``link_id, liked,
+    disliked, n_comments, share``. All pairs come from one aggregation.
+    """
+    targets = list(dict.fromkeys(t[:-1] for t in schemas.TAG_NAMES))
+    pairs = [(a, b) for a in targets for b in targets if a != b]
+    both = [F.avg(F.when((_pred(f"{a}P") == 1) & (_pred(f"{b}N") == 1), 1.0).otherwise(0.0)).alias(f"{a}_{b}") for a, b in pairs]
+    per_thread = scored.groupBy("link_id").agg(F.count(F.lit(1)).alias("n_comments"), *both)
+    rows = [F.struct(F.lit(a).alias("liked"), F.lit(b).alias("disliked"), F.col(f"{a}_{b}").alias("share")) for a, b in pairs]
+    return per_thread.select("link_id", "n_comments", F.explode(F.array(*rows)).alias("r")).select("link_id", "r.liked", "r.disliked", "n_comments", "r.share")
+
+
 def _with_submission_score(per_thread: DataFrame, submissions: DataFrame) -> DataFrame:
     subs = submissions.select(F.col("id").alias("_sub_id"), F.col("score").alias("score"))
     return per_thread.join(subs, F.col("link_id") == F.col("_sub_id"))

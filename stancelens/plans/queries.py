@@ -788,7 +788,7 @@ def streaming_merge_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _ in range(2):
         jobs.merge_revisions_stream(sources.revision_stream(spark, sf_dir, "comment_revisions.parquet"), base, root, ckpt)
     latest = Snapshots(spark, root + "/table").latest()
-    return base if latest is None else latest
+    return base if latest is None else latest.select(*MERGED_COLUMNS)
 
 
 STREAMING_MERGE_REVISIONS_SQL = MERGE_COMMENT_REVISIONS_SQL

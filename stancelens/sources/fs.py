@@ -21,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """Paths matching a glob pattern, sorted; empty when nothing matches."""
     fs, p = _fs(spark, pattern)

@@ -124,7 +124,7 @@ def merge_revisions_stream(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         prev = tables.latest_before(batch_id)
-        current = base if prev is None else tables.read(prev)
+        current = base.withColumns({"body_at": F.col("retrieved_on"), "author_at": F.col("retrieved_on")}) if prev is None else tables.read(prev)
         merged, bad = prepare.merge_revisions(current, batch)
         quarantine.write(batch_id, bad)
         tables.write(batch_id, merged)

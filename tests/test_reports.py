@@ -114,3 +114,17 @@ def test_top_k_per_tag_bounds_and_ties(spark):
     )
     got = R.top_k_per_tag(threads, (1, 10), k=2).where("tag = 'demP'").collect()
     assert sorted((r.more_than, r.link_id) for r in got) == [(1, "t1"), (1, "t2"), (10, "t3")]
+
+
+def test_author_profile_and_thread_polarisation(spark):
+    tags = ["demP", "demN", "gopP", "gopN", "djtP", "djtN"]
+    rows = [
+        ("t", "ann", 1.0, 0.0, 0.0, 0.0, 0.0, 1.0),  # likes dem, dislikes djt
+        ("t", "ann", 1.0, 0.0, 0.0, 0.0, 0.0, 0.0),
+        ("u", "[deleted]", 0.0, 1.0, 1.0, 0.0, 0.0, 0.0),  # likes gop, dislikes dem
+    ]
+    scored = spark.createDataFrame(rows, "link_id string, author string, " + ", ".join(f"{t}_pred double" for t in tags))
+    assert [tuple(r) for r in R.author_stance_profile(scored).collect()] == [("ann", 2, 1.0, 0.0, 0.0, 0.0, 0.0, 0.5)]
+    got = {(r.link_id, r.liked, r.disliked): (r.n_comments, r.share) for r in R.thread_polarisation(scored).collect()}
+    assert len(got) == 12
+    assert {k: v for k, v in got.items() if v[1]} == {("t", "dem", "djt"): (2, 0.5), ("u", "gop", "dem"): (1, 1.0)}

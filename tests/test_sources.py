@@ -61,3 +61,18 @@ def test_parquet_stage_keeps_nulls_and_text(spark, scratch_dir):
     df.write.parquet(os.path.join(scratch_dir, "p"))
     back = spark.read.parquet(os.path.join(scratch_dir, "p"))
     assert back.schema == df.schema and sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_csv_report_returns_every_text_unchanged(spark, scratch_dir):
+    import csv
+    import glob
+
+    from stancelens.sources.reports import read_csv_report, write_csv_report
+
+    titles = ['say "no", twice', "  outer  ", "two\nlines", "", None, "back\\slash"]
+    df = spark.createDataFrame(list(enumerate(titles)), "n int, title string")
+    write_csv_report(df, scratch_dir + "/r", single_file=True)
+    assert {r.n: r.title for r in read_csv_report(spark, scratch_dir + "/r", df.schema).collect()} == dict(enumerate(titles))
+    with open(glob.glob(scratch_dir + "/r/*.csv")[0], newline="") as file:
+        read = {int(r["n"]): r["title"] for r in csv.DictReader(file)}
+    assert [read[n] for n in range(4)] == titles[:4]

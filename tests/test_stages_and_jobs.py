@@ -89,6 +89,19 @@ def test_incremental_scoring_appends_each_row_once(spark, small_dir, pipeline_ro
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, full.collect()))
 
 
+def test_late_copy_of_a_scored_comment_is_pending(spark, tmp_path):
+    columns = "id string, body string, author string, author_flair_text string, created_utc long, score long, link_id string, parent_id string, retrieved_on long"
+    row = ("a", "text", "u", None, 1, 1, "t3_x", "t3_x", 5)
+    scorer = IncrementalScorer(spark, str(tmp_path / "inc"), None, {})
+    stored = spark.createDataFrame([row], columns)
+    for name in schemas.SCORED_COLUMNS:
+        if name.endswith("_pred"):
+            stored = stored.withColumn(name, F.lit(0.0))
+    stored.select(*schemas.SCORED_COLUMNS, "retrieved_on").write.parquet(str(tmp_path / "inc/batch-1"))
+    assert scorer.pending(spark.createDataFrame([row], columns)).count() == 0
+    assert scorer.pending(spark.createDataFrame([row, row], columns)).count() == 1
+
+
 def _tree(spark, rows):
     return spark.createDataFrame(rows, "id string, link_id string, parent_id string")
 

@@ -28,7 +28,26 @@ def test_stream_revisions_equal_batch_merge(spark, small_dir, scratch_dir):
     jobs.merge_revisions_stream(stream, base, scratch_dir + "/m", scratch_dir + "/c")
     streamed = Snapshots(spark, scratch_dir + "/m/table").latest()
     merged, _ = prepare.merge_revisions(base, spark.read.parquet(os.path.join(small_dir, "comment_revisions.parquet")))
-    assert _rows(streamed) == _rows(merged)
+    assert _rows(streamed.select(*base.columns)) == _rows(merged)
+
+
+def test_revisions_may_arrive_newest_first(spark, scratch_dir):
+    base = spark.createDataFrame([("a", "old", "u", 1, 100)], "id string, body string, author string, score long, retrieved_on long")
+    newest, older = ("a", None, None, 7, None, 300), ("a", "edited", None, 5, 200, 200)
+    for number, row in enumerate([newest, older]):
+        feed = spark.createDataFrame([row], "id string, body string, author string, score long, edited long, retrieved_on long")
+        feed.coalesce(1).write.parquet(f"{scratch_dir}/in/comment_revisions.parquet/batch={number}")
+        stream = spark.readStream.schema(feed.schema).parquet(f"{scratch_dir}/in/comment_revisions.parquet/*")
+        jobs.merge_revisions_stream(stream, base, scratch_dir + "/m", scratch_dir + "/c")
+    merged = Snapshots(spark, scratch_dir + "/m/table").latest().select(*base.columns)
+    assert _rows(merged) == [("a", "edited", "u", 7, 300)]
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, small_dir, scratch_dir):
+    whole = spark.read.parquet(os.path.join(small_dir, "comments.parquet"))
+    whole.repartition(3).write.parquet(scratch_dir + "/in/comments.parquet")
+    jobs.ingest_comments(sources.comment_stream(spark, scratch_dir + "/in", "comments.parquet"), scratch_dir + "/t", scratch_dir + "/c")
+    assert _rows(spark.read.parquet(scratch_dir + "/t")) == _rows(prepare.keep_comments(whole))
 
 
 def test_running_thread_counts_equal_batch(spark, small_dir, scratch_dir):

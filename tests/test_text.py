@@ -124,3 +124,18 @@ def test_token_and_ngram_laws(spark, parts):
     assert n_bi == sum(max(k - 1, 0) for k in runs)
     assert n_tri == sum(max(k - 2, 0) for k in runs)
     assert json.dumps(r.clean) == json.dumps(" ".join(toks))
+
+
+def test_long_runs_of_openings_take_linear_time(spark):
+    import time
+
+    from pyspark.sql import functions as F
+
+    from stancelens.functions import text
+
+    rows = spark.createDataFrame([("[ " * 38_000,), ("http" * 19_000,)], "body string")
+    rows.limit(0).select(text.strip_urls(F.col("body"))).collect()
+    began = time.time()
+    got = [r[0] for r in rows.select(text.strip_urls(F.col("body"))).collect()]
+    assert time.time() - began < 10
+    assert got == [("[ " * 38_000).strip(), "http" * 19_000]
