@@ -5,7 +5,7 @@ similarity reaches a threshold, so they differ in few members for their size.
 The universe of n-gram hashes is cut into more segments than such a pair can
 have differences, for each band of set sizes. By the pigeonhole principle linked
 sets then agree on some whole segments, and agreeing segments are what is
-joined. Four things keep that join small without losing a link:
+joined. Five things keep that join small without losing a link:
 
 * Equal sets form one class, which takes part once.
 * There are some segments more than needed, so a linked pair agrees on several.
@@ -13,7 +13,8 @@ joined. Four things keep that join small without losing a link:
 * Of the sets that agree on a segment, a few leaders are compared with all
   others first. What that connects needs no more comparisons; the rest goes on
   with eight times as many leaders.
-* Each remaining pair is verified on its full sets.
+* Of each set there is a sketch of 512 bits, which tells that many pairs differ
+  too much. Only the other pairs leave the join, to be verified on full sets.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stancelens.llm.common import bitmap, in_bitmap, read_table, saved
@@ -33,6 +34,7 @@ _BAND = 1.5
 _SPARE = 1.3
 _SIG_BYTES = 5
 _HELD = 3_000_000
+_SKETCH = [f"s{i}" for i in range(8)]
 
 
 def _edges(percent: int, largest: int = 1 << 40) -> list[int]:
@@ -189,8 +191,30 @@ def _rarest(shared: DataFrame) -> DataFrame:
     return ranked.withColumn("rank", F.row_number().over(of_set.orderBy("df", "sig"))).where("rank <= n - agree + 1").select("sig", "cls")
 
 
+def _sketch(members: np.ndarray) -> np.ndarray:
+    """Whether an odd number of members falls on each of 512 bits, as 8 longs.
+
+    Where the sketches of two sets differ, so do the sets: the number of bits
+    that differ is never above the number of members that only one set has.
+    """
+    bits = 64 * len(_SKETCH)
+    odd = np.bincount((members & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_link(percent: int) -> Column:
+    """False for pairs ``l`` and ``r`` whose sizes or sketches rule out a link.
+
+    Linked sets differ in at most (100 - percent) / (100 + percent) of the sum of
+    their sizes.
+    """
+    x, y = F.col("l.size"), F.col("r.size")
+    apart = sum((F.bit_count(F.col(f"l.{s}").bitwiseXOR(F.col(f"r.{s}"))) for s in _SKETCH), F.lit(0))
+    return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & ((100 + percent) * apart <= (100 - percent) * (x + y))
+
+
 def _members(docs: DataFrame, text: str, n: int, wanted: DataFrame) -> DataFrame:
-    """``cls`` and its ``members`` for the wanted classes."""
+    """``cls``, ``members``, ``size`` and sketch of the wanted classes."""
     bits = docs.sparkSession.sparkContext.broadcast(bitmap(wanted, "cls"))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,10 +225,21 @@ def _members(docs: DataFrame, text: str, n: int, wanted: DataFrame) -> DataFrame
                 cls = _class_of(members)
                 if len(members) and cls not in seen and in_bitmap(bits.value, np.array([cls], np.int64).view(np.uint64))[0]:
                     seen.add(cls)
-                    found.append((cls, members.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array([c for c, _ in found], pa.int64()), pa.array([m for _, m in found], pa.list_(pa.int64()))], names=["cls", "members"])
-
-    return docs.select(text).mapInArrow(pick, "cls long, members array<long>").join(wanted, "cls", "left_semi").groupBy("cls").agg(F.first("members").alias("members"))
+                    found.append((cls, members))
+            sketches = np.array([_sketch(m) for _, m in found], np.int64).reshape(-1, len(_SKETCH))
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "cls": pa.array([c for c, _ in found], pa.int64()),
+                    "members": pa.array([m.view(np.int64) for _, m in found], pa.list_(pa.int64())),
+                    "size": pa.array([len(m) for _, m in found], pa.int64()),
+                    **{name: sketches[:, i] for i, name in enumerate(_SKETCH)},
+                }
+            )
+
+    columns = ["members", "size", *_SKETCH]
+    schema = f"cls long, members array<long>, size long, {', '.join(f'{s} long' for s in _SKETCH)}"
+    found = docs.select(text).mapInArrow(pick, schema).join(wanted, "cls", "left_semi")
+    return found.groupBy("cls").agg(*(F.first(c).alias(c) for c in columns))
 
 
 def class_components(docs: DataFrame, text: str, n: int, percent: int) -> DataFrame:
@@ -218,23 +253,23 @@ def class_components(docs: DataFrame, text: str, n: int, percent: int) -> DataFr
         if groups is not None:
             grouped = left.join(groups.withColumnRenamed("node", "cls"), "cls", "left").withColumn("component", F.coalesce("component", "cls"))
         open_ = grouped.groupBy("sig").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("sig")
-        grouped = saved(grouped.join(open_, "sig", "left_semi"))
+        grouped = saved(grouped.join(open_, "sig", "left_semi").join(members.drop("members"), "cls"))
         if grouped.isEmpty():
             break
         rank = F.row_number().over(Window.partitionBy("sig").orderBy("cls"))
-        lead = saved(grouped.withColumn("rank", rank).where(F.col("rank") <= leaders).select("sig", F.col("cls").alias("a"), F.col("component").alias("ca")))
-        pairs = grouped.join(lead, "sig").where("component != ca").select(F.least("a", "cls").alias("a"), F.greatest("a", "cls").alias("b")).distinct()
+        lead = saved(grouped.withColumn("rank", rank).where(F.col("rank") <= leaders).drop("rank"))
+        met = (F.col("l.sig") == F.col("r.sig")) & (F.col("l.component") != F.col("r.component")) & _may_link(percent)
+        pairs = grouped.alias("l").join(lead.alias("r"), met).select(F.least("l.cls", "r.cls").alias("a"), F.greatest("l.cls", "r.cls").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = saved(pairs)
         both = pairs.join(members.select(F.col("cls").alias("a"), F.col("members").alias("x")), "a").join(members.select(F.col("cls").alias("b"), F.col("members").alias("y")), "b")
-        near = f"100 * least(size(x), size(y)) >= {percent} * greatest(size(x), size(y))"
         exact = f"100 * common >= {percent} * (size(x) + size(y) - common)"
-        new = both.where(near).withColumn("common", F.size(F.array_intersect("x", "y"))).where(exact).select("a", "b")
+        new = both.withColumn("common", F.size(F.array_intersect("x", "y"))).where(exact).select("a", "b")
         links = saved(new if links is None else links.union(new))
         tried = pairs if tried is None else tried.union(pairs)
         groups = components(links)
-        left = grouped.join(lead.select("sig", F.col("a").alias("cls")), ["sig", "cls"], "left_anti").select("sig", "cls")
+        left = grouped.join(lead.select("sig", "cls"), ["sig", "cls"], "left_anti").select("sig", "cls")
         leaders *= 8
     return groups if groups is not None else left.select(F.col("cls").alias("node"), F.col("cls").alias("component")).limit(0)
 
