@@ -29,6 +29,16 @@ def utc_day(epoch_seconds: Column) -> Column:
     return F.date_from_unix_date(F.floor(epoch_seconds / F.lit(SECONDS_PER_DAY)).cast("int"))
 
 
+def local_day(epoch_seconds: Column, zone: str = "UTC") -> Column:
+    """The calendar date of an epoch-seconds time in a time zone, daylight
+    saving included, whatever the session zone."""
+    if zone == "UTC":
+        return utc_day(epoch_seconds)
+    start = F.lit("1970-01-01").cast("timestamp_ntz")
+    utc = start + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), epoch_seconds)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc).cast("date")
+
+
 def label_number(label: Column) -> Column:
     """A text label read as a number; NULL when it is not a plain number.
 

@@ -2,7 +2,8 @@
 
 The scored table has one row per kept comment (ids without prefix) and a
 0/1 ``<tag>_pred`` column per tag; a *share* is the mean of a tag's
-decisions over a group, repeated rows counted. Every report is a
+decisions over a group, repeated rows counted. Reports on a ``target`` also take
+any two tags by name, such as ``("demN", "gopN")``. Every report is a
 partial-then-final hash aggregation, so a thread or day holding a large
 fraction of all rows is pre-aggregated on each map task before the
 shuffle. Per-thread results are aggregated before any join with
@@ -25,8 +26,13 @@ def _pred(tag: schemas.Tag | str) -> Column:
     return F.col(f"{name}_pred")
 
 
-def _target_means(target: str, pos_name: str, neg_name: str) -> list[Column]:
-    p, n = schemas.tags_of(target)
+def _pair(target: str | tuple[str, str]) -> tuple[str, str]:
+    """The two tags a report shows: those of a target, or any two by name."""
+    return (f"{target}P", f"{target}N") if isinstance(target, str) else target
+
+
+def _target_means(target: str | tuple[str, str], pos_name: str, neg_name: str) -> list[Column]:
+    p, n = _pair(target)
     return [F.avg(_pred(p)).alias(pos_name), F.avg(_pred(n)).alias(neg_name)]
 
 
@@ -40,10 +46,10 @@ def state_filter(scored: DataFrame, regions: DataFrame) -> DataFrame:
 
 # -- per-target reports ----------------------------------------------------------
 
-def daily_sentiment(scored: DataFrame, target: str = "dem") -> DataFrame:
-    """``date, sentiment_p, sentiment_n`` per UTC day with rows, ordered by date."""
+def daily_sentiment(scored: DataFrame, target: str | tuple[str, str] = "dem", zone: str = "UTC") -> DataFrame:
+    """``date, sentiment_p, sentiment_n`` per day of ``zone`` with rows, ordered by date."""
     return (
-        scored.groupBy(C.utc_day(F.col("created_utc")).alias("date"))
+        scored.groupBy(C.local_day(F.col("created_utc"), zone).alias("date"))
         .agg(*_target_means(target, "sentiment_p", "sentiment_n"))
         .orderBy("date")
     )
@@ -51,17 +57,16 @@ def daily_sentiment(scored: DataFrame, target: str = "dem") -> DataFrame:
 
 def state_sentiment(scored: DataFrame, regions: DataFrame, tag: str = "demP") -> DataFrame:
     """``state, sentiment``: the tag's share among authors flaired with each state."""
-    t = schemas.tag(tag)
     return (
         state_filter(scored, regions)
         .groupBy(F.col("author_flair_text").alias("state"))
-        .agg(F.avg(_pred(t)).alias("sentiment"))
+        .agg(F.avg(_pred(tag)).alias("sentiment"))
     )
 
 
-def state_sentiment_gap(scored: DataFrame, regions: DataFrame, target: str = "dem") -> DataFrame:
+def state_sentiment_gap(scored: DataFrame, regions: DataFrame, target: str | tuple[str, str] = "dem") -> DataFrame:
     """``state, sentiment = |mean(P) - mean(N)|`` per state (gap of means)."""
-    p, n = schemas.tags_of(target)
+    p, n = _pair(target)
     return (
         state_filter(scored, regions)
         .groupBy(F.col("author_flair_text").alias("state"))
@@ -69,7 +74,7 @@ def state_sentiment_gap(scored: DataFrame, regions: DataFrame, target: str = "de
     )
 
 
-def state_daily_sentiment(scored: DataFrame, regions: DataFrame, target: str = "dem") -> DataFrame:
+def state_daily_sentiment(scored: DataFrame, regions: DataFrame, target: str | tuple[str, str] = "dem") -> DataFrame:
     """``state, day, sentiment_p, sentiment_n, n_comments`` per state and UTC day."""
     return (
         state_filter(scored, regions)
@@ -78,7 +83,7 @@ def state_daily_sentiment(scored: DataFrame, regions: DataFrame, target: str = "
     )
 
 
-def census_region_sentiment(scored: DataFrame, regions: DataFrame, target: str = "dem") -> DataFrame:
+def census_region_sentiment(scored: DataFrame, regions: DataFrame, target: str | tuple[str, str] = "dem") -> DataFrame:
     """``census_region, sentiment_p, sentiment_n, n_comments`` over state-flaired rows."""
     states = regions.where(F.col("is_state")).select(
         F.col("name").alias("_state"), "census_region"
@@ -89,7 +94,7 @@ def census_region_sentiment(scored: DataFrame, regions: DataFrame, target: str =
     )
 
 
-def sentiment_by_comment_score(scored: DataFrame, target: str = "dem") -> DataFrame:
+def sentiment_by_comment_score(scored: DataFrame, target: str | tuple[str, str] = "dem") -> DataFrame:
     """``score, avg_pos, avg_neg`` per distinct non-NULL comment score (no bucketing)."""
     return (
         scored.where(F.col("score").isNotNull())
@@ -103,7 +108,7 @@ def score_bucket(score: Column, width: int) -> Column:
     return (F.floor(score / F.lit(width)) * F.lit(width)).cast("long")
 
 
-def sentiment_by_score_bucket(scored: DataFrame, target: str = "dem", width: int = 100) -> DataFrame:
+def sentiment_by_score_bucket(scored: DataFrame, target: str | tuple[str, str] = "dem", width: int = 100) -> DataFrame:
     """``bucket, avg_pos, avg_neg`` per score bucket of the given width."""
     return (
         scored.where(F.col("score").isNotNull())
@@ -112,7 +117,7 @@ def sentiment_by_score_bucket(scored: DataFrame, target: str = "dem", width: int
     )
 
 
-def thread_sentiment(scored: DataFrame, target: str = "dem") -> DataFrame:
+def thread_sentiment(scored: DataFrame, target: str | tuple[str, str] = "dem") -> DataFrame:
     """``link_id, avg_pos, avg_neg, n_comments`` per thread (NULL is a group too)."""
     return scored.groupBy("link_id").agg(
         *_target_means(target, "avg_pos", "avg_neg"), F.count(F.lit(1)).alias("n_comments")
@@ -149,7 +154,7 @@ def _with_submission_score(per_thread: DataFrame, submissions: DataFrame) -> Dat
     return per_thread.join(subs, F.col("link_id") == F.col("_sub_id"))
 
 
-def sentiment_by_submission_score(scored: DataFrame, submissions: DataFrame, target: str = "dem") -> DataFrame:
+def sentiment_by_submission_score(scored: DataFrame, submissions: DataFrame, target: str | tuple[str, str] = "dem") -> DataFrame:
     """``link_id, score, avg_pos, avg_neg``: thread shares beside the submission score.
 
     One row per thread and matching submission row: unmatched threads and
@@ -184,11 +189,10 @@ def active_threads(scored: DataFrame, more_than: int = 1) -> DataFrame:
 def top_threads(scored: DataFrame, tag: str = "demP", more_than: int = 1, k: int = 10) -> DataFrame:
     """``rank, link_id, n_comments, average``: the k threads with the highest
     share among those with more than ``more_than`` rows; ties by link_id."""
-    t = schemas.tag(tag)
     threads = (
         scored.where(F.col("link_id").isNotNull())
         .groupBy("link_id")
-        .agg(F.count(F.lit(1)).alias("n_comments"), F.avg(_pred(t)).alias("average"))
+        .agg(F.count(F.lit(1)).alias("n_comments"), F.avg(_pred(tag)).alias("average"))
         .where(F.col("n_comments") > more_than)
     )
     top = threads.orderBy(F.col("average").desc(), F.col("link_id")).limit(k)

@@ -822,6 +822,14 @@ def ingest_submissions_file(spark: SparkSession, path: str, fmt: str | None = No
     return tables.read_submissions(spark, path, fmt or "json")
 
 
+def ingest_submission_dumps(spark: SparkSession, path: str) -> DataFrame:
+    """The stage table of submission dumps whose fields changed, with every field."""
+    from stancelens.sources import tables
+
+    store = StageStore(spark, session.workspace(spark, "queries", "submission_dumps"))
+    return store.save("submissions", tables.read_evolving_submissions(spark, path))
+
+
 def ingest_annotations_file(spark: SparkSession, path: str, fmt: str | None = None, null_value: str | None = None) -> DataFrame:
     """Annotations from a CSV file with a header, every value as written."""
     from stancelens.sources import tables

@@ -60,6 +60,20 @@ def read_submissions(spark: SparkSession, path: str, fmt: str | None = None) ->
     return read_input(spark, path, schemas.SUBMISSION_SCHEMA, fmt)
 
 
+def read_evolving_submissions(spark: SparkSession, path: str) -> DataFrame:
+    """Submission dumps (JSON lines) whose fields changed over time, with every field.
+
+    All files under ``path`` are read twice: once to find the fields, once for
+    the rows. Known fields keep their declared types and come first; the others
+    follow with the types found, by name. A field that an object lacks is null.
+    """
+    reader = spark.read.option("recursiveFileLookup", True)
+    known = schemas.SUBMISSION_SCHEMA
+    found = reader.json(path).schema
+    others = [field for field in found if field.name not in known.names]
+    return reader.schema(T.StructType([*known, *others])).json(path)
+
+
 def read_annotations(spark: SparkSession, path: str, fmt: str | None = None, null_value: str | None = None) -> DataFrame:
     """Hand-made annotations, every column as text exactly as written."""
     return read_input(spark, path, schemas.ANNOTATION_SCHEMA, fmt, null_value)
