@@ -213,7 +213,11 @@ def merge_revisions(base: DataFrame, revisions: DataFrame) -> tuple[DataFrame, D
         "author_at": F.greatest(author_at, "_author_ro"),
     }
     merged = joined.select(*[replaced.get(c, F.col(c)).alias(c) for c in base.columns])
-    rev_ids = revisions.select(F.col("id")).distinct()
-    known = base.select("id").join(rev_ids, "id", "left_semi").distinct()
-    quarantine = revisions.join(known, "id", "left_anti")
-    return merged, quarantine
+    return merged, unknown_revisions(base, revisions)
+
+
+def unknown_revisions(comments: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The revisions whose comment id is not among the comments."""
+    rev_ids = revisions.select("id").distinct()
+    known = comments.select("id").join(rev_ids, "id", "left_semi").distinct()
+    return revisions.join(known, "id", "left_anti")

@@ -355,16 +355,9 @@ def build_training_set(spark: SparkSession, sf_dir: str) -> DataFrame:
     vocabulary model is saved on the way.
     """
     p = _pipeline(spark, sf_dir, "build_training_set")
-    p.training()
-    tok = p.tokenised()
-    keyed = tok.withColumn("_k", F.xxhash64("id", "text"))
-    vocab_terms = spark.createDataFrame([(t,) for t in p.vocabulary().vocabulary], "term string")
-    per_row = features.term_counts(keyed.dropDuplicates(["_k"]), vocab_terms, id_col="_k")
-    n_terms = per_row.groupBy("_k").agg(F.sum("n").alias("n_terms"))
-    labelled = prepare.with_binary_labels(keyed).join(n_terms, "_k", "left")
-    return labelled.select(
-        "id", *schemas.TAG_NAMES, F.coalesce(F.col("n_terms"), F.lit(0)).cast("long").alias("n_terms")
-    )
+    counts = F.unwrap_udt(features.FEATURES_COL)["values"]
+    n_terms = F.aggregate(counts, F.lit(0.0), lambda total, n: total + n).cast("long")
+    return p.training().select("id", *schemas.TAG_NAMES, n_terms.alias("n_terms"))
 
 
 # -- models and scoring ----------------------------------------------------------------
@@ -540,10 +533,11 @@ def merge_comment_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     table and the quarantine of revisions for unknown comments are stored."""
     t = _tables(spark, sf_dir)
     base = prepare.latest_version(t.comments()).select(*MERGED_COLUMNS)
-    merged, quarantine = prepare.merge_revisions(base, t.revisions())
     store = StageStore(spark, session.workspace(spark, "queries", "merge_comment_revisions"))
-    store.save("quarantine", quarantine)
-    return store.save("merged", merged)
+    merged = store.save("merged", prepare.merge_revisions(base, t.revisions())[0])
+    # The merged table has the same ids, so comments are deduplicated only once.
+    store.save("quarantine", prepare.unknown_revisions(merged, t.revisions()))
+    return merged
 
 
 MERGE_COMMENT_REVISIONS_SQL = """

@@ -22,6 +22,9 @@ from stancelens import schemas
 from stancelens.functions import columns as C
 from stancelens.functions import text
 from stancelens.operators import reports as R
+from stancelens.session import ensure_checkpoint_dir
+from stancelens.sources import fs
+from stancelens.sources.reports import read_csv_report, write_csv_report, write_csv_reports
 
 SUITE_COLUMNS = ["report", "subject", "group_key", "score", "v1", "v2"]
 
@@ -59,7 +62,8 @@ def report_suite(scored: DataFrame, submissions: DataFrame, regions: DataFrame,
     day = shares(scored, [C.utc_day(F.col("created_utc")).alias("date")])
     state = shares(R.state_filter(scored, regions), [F.col("author_flair_text").alias("state")])
     by_score = shares(scored.where(F.col("score").isNotNull()), [F.col("score")])
-    threads = R.thread_shares(scored)
+    ensure_checkpoint_dir(scored.sparkSession)
+    threads = R.thread_shares(scored).checkpoint()  # two reports read it
     subs = submissions.select(F.col("id").alias("_sid"), F.col("title"), F.col("score").alias("sub_score"))
     with_subs = threads.join(subs, F.col("link_id") == F.col("_sid"))
 
@@ -109,13 +113,34 @@ SUITE_SCHEMA = T.StructType(
 )
 
 
-def write_report_suite(suite: DataFrame, path: str) -> str:
-    """One CSV folder per report and subject (``report=.../subject=...``), with headers."""
-    suite.write.mode("errorifexists").partitionBy("report", "subject").option("header", True).csv(path)
+def suite_reports(bounds: tuple[int, ...] = (1, 10)) -> list[tuple[str, str]]:
+    """Every report of the suite with each of its subjects."""
+    per_tag = ["state_sentiment", *[f"top_stories_{n}" for n in bounds]]
+    per_target = ["daily_sentiment", "state_sentiment_gap", "sentiment_by_comment_score", "sentiment_by_submission_score"]
+    return [
+        *[(r, t) for r in per_tag for t in schemas.TAG_NAMES],
+        *[(r, t) for r in per_target for t in schemas.TARGETS],
+        ("combined_sentiment", "all"),
+    ]
+
+
+def write_report_suite(suite: DataFrame, path: str, bounds: tuple[int, ...] = (1, 10)) -> str:
+    """One CSV folder per report and subject (``report=.../subject=...``), with headers.
+
+    A report without rows gets a file with only the header.
+    """
+    write_csv_reports(suite, path, ["report", "subject"])
+    spark = suite.sparkSession
+    written = {"/".join(folder.rstrip("/").split("/")[-2:]) for folder in fs.glob(spark, f"{path}/report=*/subject=*")}
+    values = T.StructType([f for f in SUITE_SCHEMA if f.name not in ("report", "subject")])
+    for report, subject in suite_reports(bounds):
+        folder = f"report={report}/subject={subject}"
+        if folder not in written:
+            write_csv_report(spark.createDataFrame([], values), f"{path}/{folder}")
     return path
 
 
 def read_report_suite(spark: SparkSession, path: str) -> DataFrame:
     """The suite as written, read back from its CSV folders."""
-    return spark.read.schema(SUITE_SCHEMA).option("header", True).csv(path).select(*SUITE_COLUMNS)
+    return read_csv_report(spark, path, SUITE_SCHEMA).select(*SUITE_COLUMNS)
 

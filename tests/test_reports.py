@@ -3,7 +3,7 @@
 import pytest
 
 from stancelens.operators import reports as R
-from stancelens.plans.report_suite import report_suite
+from stancelens.plans.report_suite import read_report_suite, report_suite, suite_reports, write_report_suite
 
 SCORED = [
     ("c1", "Texas", 1478649599, 1, "s1", 1.0, 0.0, 1.0, 0.0, 1.0, 0.0),
@@ -128,3 +128,13 @@ def test_author_profile_and_thread_polarisation(spark):
     got = {(r.link_id, r.liked, r.disliked): (r.n_comments, r.share) for r in R.thread_polarisation(scored).collect()}
     assert len(got) == 12
     assert {k: v for k, v in got.items() if v[1]} == {("t", "dem", "djt"): (2, 0.5), ("u", "gop", "dem"): (1, 1.0)}
+
+
+def test_reports_without_rows_have_a_header(scored, subs, regions, spark, tmp_path):
+    suite = report_suite(scored.where("id = 'c5'"), subs, regions)  # no state and no submission
+    path = tmp_path / "suite"
+    write_report_suite(suite, str(path))
+    for report, subject in suite_reports():
+        files = list((path / f"report={report}" / f"subject={subject}").glob("*.csv"))
+        assert files and all(f.read_text().startswith("group_key,score,v1,v2") for f in files)
+    assert _rows(read_report_suite(spark, str(path)).na.fill(0)) == _rows(suite.na.fill(0))
