@@ -38,8 +38,12 @@ _SKETCH = [f"s{i}" for i in range(8)]
 
 
 def _edges(percent: int, largest: int = 1 << 40) -> list[int]:
-    """Sizes at which bands start; smaller sets only link when equal."""
-    edges = [100 // (100 - percent)]
+    """Sizes at which bands start; smaller sets only link when equal.
+
+    The least change is one more member, and a set of ``size`` members links to
+    one of size + 1 from percent / (100 - percent) members on.
+    """
+    edges = [-(-percent // (100 - percent))]
     while edges[-1] < largest:
         edges.append(max(edges[-1] + 1, int(edges[-1] * _BAND)))
     return edges
