@@ -24,9 +24,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: that with the smallest id.
 
+    Near copies have at least 80 % of their runs of five words in common.
     Documents without words are in no group, and all of them stay.
     """
-    groups = similarity.similar_groups(docs)
+    groups = similarity.similar_groups(docs, n=5, percent=80)
     # Rows that repeat an id can't be told apart by it; they are few.
     repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
     copies = saved(groups.where("doc_id != component_id").select("doc_id").distinct())
