@@ -21,26 +21,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return judged.where("predicted = 0").select(*docs.columns)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, stored with the rows, as ids may repeat or be missing."""
+    return saved(docs.withColumn("row_key", F.monotonically_increasing_id()))
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: that with the smallest id.
 
     Near copies have at least 80 % of their runs of five words in common.
-    Documents without words are in no group, and all of them stay.
+    Documents without words are in no group, and all of them stay. One without
+    an id stays only if no other of its group has one.
     """
-    groups = similarity.similar_groups(docs, n=5, percent=80)
-    # Rows that repeat an id can't be told apart by it; they are few.
-    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    copies = saved(groups.where("doc_id != component_id").select("doc_id").distinct())
-    kept = docs.join(copies, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    rows = with_row_keys(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    groups = similarity.similar_groups(rows.select(place.alias("place"), "text"), "place", n=5, percent=80)
+    copies = saved(groups.where("place.row_key != component_id.row_key").select("place.row_key"))
+    return rows.join(copies, "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a notable share of benchmark text."""
-    found = decontaminate.contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    bad = saved(found.where("contaminated").select("doc_id").distinct())
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    rows = with_row_keys(docs)
+    found = decontaminate.contamination(rows, read_table(spark, sf_dir, "benchmark"), "row_key")
+    bad = saved(found.where("contaminated").select("row_key"))
+    return rows.join(bad, "row_key", "left_anti").select(*docs.columns)
 
 
 def replace_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
