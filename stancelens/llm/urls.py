@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancelens.llm.common import read_table
+from stancelens.llm.common import read_table, saved
 from stancelens.llm.graph import components
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -43,16 +43,45 @@ def canonical_address(url: Column) -> Column:
     return F.concat(F.regexp_replace(url_host(url), r"^(www|m)\.", ""), path, F.lit("?"), F.regexp_replace(query, "^&", ""))
 
 
+def resolved_url(base: Column, target: Column) -> Column:
+    """The address that a link to ``target`` leads to from the page ``base``.
+
+    Follows RFC 3986. Null for targets such as ``mailto:``, and for relative ones
+    if ``base`` has no ``://``.
+    """
+    origin = F.regexp_extract(base, r"(?s)^.*?://[^/?#]*", 0)
+    path, rest = F.regexp_extract(target, r"(?s)^[^?#]*", 0), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    query = F.regexp_extract(base, r"(?s)^[^?#]*(\?[^#]*)", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(url_path(base), r"(?s)^/(.*/)?", 1))
+    full = F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))
+    steps = F.split(F.regexp_replace(full, r"/(\.\.?)$", "/$1/"), "/")
+    walked = F.aggregate(
+        F.slice(steps, 2, F.size(steps)),
+        F.array().cast("array<string>"),
+        lambda s, x: F.when(x == ".", s).when(x == "..", F.slice(s, 1, F.greatest(F.size(s) - 1, F.lit(0)))).otherwise(F.array_append(s, x)),
+    )
+    return (
+        F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:") | (origin == ""), None)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(base, "(?s)^(.*?:)//", 1), target))
+        .when(path == "", F.concat(origin, url_path(base), F.when(rest.startswith("?"), "").otherwise(query), rest))
+        .otherwise(F.concat(origin, F.lit("/"), F.array_join(walked, "/"), rest))
+    )
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Edges (``a``, ``b``) from pages to their canonical address and redirect.
 
     Read from ``<link rel="canonical">`` and ``<meta http-equiv="refresh">`` in
-    the page. Only absolute targets count.
+    the page. Relative targets start from its ``<base>``, or else its own address.
     """
     tag = r"(?is)<link\b(?=[^>]*\brel=[\"']?canonical\b)[^>]*\bhref=[\"']?([^\"'\s>]+)"
     refresh = r"(?is)<meta\b(?=[^>]*\bhttp-equiv=[\"']?refresh\b)[^>]*\burl=[\"']?([^\"'\s>]+)"
+    start = r"(?is)<base\b[^>]*\bhref=[\"']?([^\"'\s>]+)"
     targets = F.array(F.regexp_extract(html, tag, 1), F.regexp_extract(html, refresh, 1))
-    return pages.select(F.col(url).alias("a"), F.explode(targets).alias("b")).where(F.col("b").contains("://"))
+    found = pages.select(F.col(url).alias("a"), F.regexp_extract(html, start, 1).alias("start"), F.explode(targets).alias("target")).where("target != ''")
+    found = found.withColumn("base", resolved_url(F.col("a"), F.col("start")))
+    return found.select("a", resolved_url(F.col("base"), F.col("target")).alias("b")).where("b is not null")
 
 
 def rule_for(addresses: DataFrame, rules: DataFrame) -> DataFrame:
@@ -102,4 +131,4 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict of the page filter for every page."""
     pages = read_table(spark, folder, "pages")
     rules = spark.createDataFrame(list(PAGE_RULES.items()), "rule string, verdict string")
-    return judge_pages(pages, rules, page_links(pages))
+    return judge_pages(pages, rules, saved(page_links(pages)))
