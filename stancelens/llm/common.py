@@ -43,7 +43,7 @@ def bounded_sample(df: DataFrame, strata: list[str], rows: int, key: str = "doc_
     sizes = df.groupBy(*strata).count().collect()  # one row for each stratum
     chance = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) / float(1 << 30)
     keep = F.lit(False)
-    for row in sizes:
+    for row in (r for r in sizes if r["count"]):  # without strata, an empty table has a count of 0
         same = F.lit(True)
         for name in strata:
             same = same & F.col(name).eqNullSafe(F.lit(row[name]))

@@ -106,9 +106,11 @@ def fit_rates(described: DataFrame, targets: Mapping[str, float], tolerance: flo
     return steps
 
 
-def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], key: str = "doc_id", text: str = "text") -> DataFrame:
+def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], key: str = "doc_id", text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """``key``, ``n_tokens``, ``domains`` (probabilities) and ``rate`` of each document.
 
+    Further columns named in ``keep`` follow the key.
+
     A rate of 2 means to use a document twice, 0.5 to use it with even chances,
     0 to leave it out. ``labels`` gives the ``domain`` of some documents and
     ``targets`` the wanted share of tokens of each domain; the total stays the
@@ -116,14 +118,15 @@ def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], key: s
     no tokens. Repeated rows keep a row each.
     """
     domains = list(targets)
-    described = saved(profiles(docs, text, [key]))
+    keep = [key, *(keep or [])]
+    described = saved(profiles(docs, text, keep))
     share = fit_posteriors(described, labels, domains, key)
     if share is None:
-        return described.select(key, "n_tokens", F.lit(None).cast("map<string,double>").alias("domains"), F.lit(1.0).alias("rate"))
+        return described.select(*keep, "n_tokens", F.lit(None).cast("map<string,double>").alias("domains"), F.lit(1.0).alias("rate"))
     described = described.withColumn("share", F.transform(share, lambda x: F.round(x, 3)))
     steps = fit_rates(described, targets)
     names = F.array(*(F.lit(d) for d in domains))
-    return described.select(key, "n_tokens", F.map_from_arrays(names, "share").alias("domains"), _rate(steps).alias("rate"))
+    return described.select(*keep, "n_tokens", F.map_from_arrays(names, "share").alias("domains"), _rate(steps).alias("rate"))
 
 
 def quality_labels(spark: SparkSession, folder: str) -> DataFrame:

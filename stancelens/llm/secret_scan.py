@@ -28,7 +28,9 @@ RANDOM = "random"
 
 #: Characters of candidates; the models know pairs of them.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
-_CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
+#: Length from which a string can be told from a word at all.
+LEAST = 12
+_CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{{{LEAST},}}+"
 _BLOCK = 256
 
 
@@ -44,14 +46,14 @@ def _starts(lengths: str) -> str:
     return f"flatten(transform({run(sums, '0')}, (first, b) -> {run(block, 'first')}))"
 
 
-def _with_spans(docs: DataFrame, text: str, name: str, pattern: str, least: int, order: int, where: Column) -> DataFrame:
+def _with_spans(docs: DataFrame, text: str, name: str, pattern: str, least: int, order: int, where: Column, kind: str | None = None) -> DataFrame:
     """Add ``name``: structs of start, order, end, kind and found for the matches."""
     pieces, starts = f"__{name}_pieces", f"__{name}_starts"
     docs = docs.withColumn(pieces, F.when(where, F.transform(cut(F.col(text), pattern), restore)))
     docs = docs.withColumn(starts, F.expr(_starts(f"transform({pieces}, x -> cast(length(x) as bigint))")))
     docs = docs.withColumn(
         name,
-        F.expr(f"""coalesce(filter(transform({pieces}, (x, i) -> struct({starts}[i] as start, {order} as ord, {starts}[i] + length(x) as end, '{name}' as kind, if(i % 2 = 1, x, null) as found)), p -> p.found is not null), array())"""),
+        F.expr(f"""coalesce(filter(transform({pieces}, (x, i) -> struct({starts}[i] as start, {order} as ord, {starts}[i] + length(x) as end, '{kind or name}' as kind, if(i % 2 = 1, x, null) as found)), p -> p.found is not null), array())"""),
     )
     enough = (lambda p: F.length(F.regexp_extract(p["found"], pattern, 1)) >= least) if name == "assign" else (lambda p: F.length(p["found"]) >= least)
     return docs.withColumn(name, F.filter(name, enough)).drop(pieces, starts)
@@ -67,13 +69,22 @@ def _pairs(strings: DataFrame) -> np.ndarray:
     return counts.reshape(size, size)
 
 
+def _chances(pairs: np.ndarray, prior: float) -> np.ndarray:
+    """Chance of a character after another, from counts of both together.
+
+    Where a character is rare, the next one's overall frequency counts as well.
+    """
+    overall = (pairs.sum(axis=0) + prior) / (pairs.sum() + prior * len(pairs))
+    return (pairs + prior * len(pairs) * overall) / (pairs.sum(axis=1, keepdims=True) + prior * len(pairs))
+
+
 def fit_log_ratios(random: DataFrame, ordinary: DataFrame, prior: float = 0.5) -> list[float]:
     """Log-likelihood ratio of each pair of characters, row by row of ALPHABET.
 
-    Both samples have a string column ``s``. Each model gives the chance of a
-    character after another, with ``prior`` added to every count.
+    Both samples have a string column ``s``. ``prior`` is the weight of what the
+    models assume about a pair that they haven't seen.
     """
-    chances = [(c + prior) / (c + prior).sum(axis=1, keepdims=True) for c in map(_pairs, (random, ordinary))]
+    chances = [_chances(_pairs(sample), prior) for sample in (random, ordinary)]
     return [round(float(x), 3) for x in (np.log(chances[0]) - np.log(chances[1])).ravel()]
 
 
@@ -98,9 +109,11 @@ def find_secrets(docs: DataFrame, log_ratios: list[float], text: str = "text", l
     """Add ``base`` and ``added``: arrays of spans with start, end, kind and text.
 
     Places count characters, and ends are exclusive. ``base`` has the known
-    forms in order; ``added`` has strings of 20 or more characters, with a letter
-    and a digit, that overlap none of those and whose log-likelihood ratio is at
-    least ``least_ratio``. A null text has no secrets.
+    forms in order; ``added`` has strings of LEAST or more characters, one a letter
+    at least, that overlap none of those and whose log-likelihood ratio is at
+    least ``least_ratio``. A null text has no secrets. The known forms also stand
+    in a column each (``assign``, ``access`` and ``hex``); these five names
+    replace columns so called.
     """
     source = F.col(text)
     # A cheap sign that a text may have the form comes before its pattern.
@@ -109,19 +122,21 @@ def find_secrets(docs: DataFrame, log_ratios: list[float], text: str = "text", l
         docs = _with_spans(docs, text, name, pattern, least, order, signs[name] & source.rlike(pattern))
     docs = docs.withColumn("base", F.array_sort(F.concat(*FORMS)))
 
-    mixed = source.rlike("[0-9]") & source.rlike(_CANDIDATE)
-    docs = _with_spans(docs, text, RANDOM, _CANDIDATE, 20, len(FORMS), mixed)
     size = len(ALPHABET)
     table = F.split(F.lit(",".join(map(str, log_ratios))), ",").cast("array<double>")
     code = lambda c: F.instr(F.lit(ALPHABET), c)
-    ratio = lambda p: F.aggregate(
-        F.split(p["found"], ""),
+    written = lambda found: F.when(F.upper(found) == found, F.lower(found)).otherwise(found)  # words in capitals are words
+    ratio = lambda found: F.aggregate(
+        F.split(written(found), ""),
         F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("last")),
         lambda s, c: F.struct((s["sum"] + F.when(s["last"] > 0, F.element_at(table, (s["last"] - 1) * size + code(c))).otherwise(0.0)).alias("sum"), code(c).alias("last")),
         lambda s: s["sum"],
     )
-    new = F.filter(RANDOM, lambda p: p["found"].rlike("[0-9]") & p["found"].rlike("[A-Za-z]") & ~F.exists("base", lambda b: (b["start"] < p["end"]) & (p["start"] < b["end"])))
-    return docs.withColumn("added", F.filter(new, lambda p: ratio(p) >= least_ratio)).drop(RANDOM)
+    # Few texts have such a string, and only those are cut at their candidates.
+    some = F.exists(F.regexp_extract_all(source, F.lit(_CANDIDATE), F.lit(0)), lambda found: ratio(found) >= least_ratio)
+    docs = _with_spans(docs, text, "__random", _CANDIDATE, LEAST, len(FORMS), some, RANDOM)
+    new = F.filter("__random", lambda p: ~F.exists("base", lambda b: (b["start"] < p["end"]) & (p["start"] < b["end"])))
+    return docs.withColumn("added", F.filter(new, lambda p: ratio(p["found"]) >= least_ratio)).drop("__random")
 
 
 def _listed(spans: Column) -> Column:

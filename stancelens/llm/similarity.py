@@ -5,9 +5,10 @@ similarity reaches a threshold, so they differ in few members for their size.
 The universe of n-gram hashes is cut into more segments than such a pair can
 have differences, for each band of set sizes. By the pigeonhole principle linked
 sets then agree on some whole segments, and agreeing segments are what is
-joined. Five things keep that join small without losing a link:
+joined. Six things keep that join small without losing a link:
 
 * Equal sets form one class, which takes part once.
+* A set of which too many members occur in no other can't link, and goes first.
 * There are some segments more than needed, so a linked pair agrees on several.
   Each set can leave out that many of its most common segments.
 * Of the sets that agree on a segment, a few leaders are compared with all
@@ -246,10 +247,31 @@ def _members(docs: DataFrame, text: str, n: int, wanted: DataFrame) -> DataFrame
     return found.groupBy("cls").agg(*(F.first(c).alias(c) for c in columns))
 
 
+def _linkable(members: DataFrame, percent: int) -> DataFrame:
+    """Classes of which at least ``percent`` of 100 members occur in others.
+
+    No other can link, as a linked set has that share of its members in a single
+    other one. Sets that only share a passage, however many they are, mostly go
+    here, before any two are compared. What goes can leave members of the rest
+    alone, so this is repeated for as long as it removes a tenth of the sets.
+    """
+    left, before = members, members.count()
+    while True:
+        alone = left.select("cls", F.explode("members").alias("member")).groupBy("member").agg(F.count("*").alias("sets"), F.first("cls").alias("cls"))
+        own = alone.where("sets = 1").groupBy("cls").agg(F.count("*").alias("own"))
+        out = own.join(left.select("cls", "size"), "cls").where(f"100 * own > {100 - percent} * size").select("cls")
+        left = saved(left.join(out, "cls", "left_anti"))
+        after = left.count()
+        if 10 * (before - after) <= before:
+            return left
+        before = after
+
+
 def class_components(docs: DataFrame, text: str, n: int, percent: int) -> DataFrame:
     """(``node``, ``component``) for every class that links to another one."""
     left = saved(_rarest(saved(_agreeing(docs, text, n, percent))))
-    members = saved(_members(docs, text, n, left.select("cls").distinct()))
+    members = _linkable(saved(_members(docs, text, n, left.select("cls").distinct())), percent)
+    left = left.join(members.select("cls"), "cls", "left_semi")
     links = groups = tried = None
     leaders = 4
     while True:
