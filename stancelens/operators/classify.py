@@ -12,6 +12,7 @@ projection per model: no shuffle.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -74,7 +75,7 @@ def predict_tag(df: DataFrame, model: LogisticRegressionModel, tag: schemas.Tag)
 
 def predict_tags(df: DataFrame, models: dict[str, LogisticRegressionModel]) -> DataFrame:
     for name, model in models.items():
-        df = predict_tag(df, model, schemas.tag(name))
+        df = predict_tag(df, model, schemas.any_tag(name))
     return df
 
 
@@ -124,6 +125,11 @@ def fold_of(id_col: Column, n_folds: int = N_FOLDS) -> Column:
     return F.pmod(F.xxhash64(id_col), F.lit(n_folds)).cast("int")
 
 
+def with_folds(training: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
+    """Append ``_fold``. Cache the result to serve all tags, folds and fits."""
+    return training.withColumn("_fold", fold_of(F.col("id"), n_folds))
+
+
 def fold_metrics(
     training: DataFrame,
     tag: schemas.Tag,
@@ -136,11 +142,11 @@ def fold_metrics(
     One dict per (value, fold): ``tag, reg_param, fold, n_test, auc`` (auc
     None when the held-out fold has one class). Folds come from a hash of
     the id, so reruns agree; the fits run concurrently as separate Spark
-    jobs over one cached table.
+    jobs over one cached table: ``training`` itself if it comes from
+    :func:`with_folds`.
     """
-    data = training.select(
-        FEATURES_COL, F.col(tag.name).cast("double").alias(tag.name), fold_of(F.col("id"), n_folds).alias("_fold")
-    ).cache()
+    shared = "_fold" in training.columns
+    data = training if shared else with_folds(training, n_folds).cache()
     try:
         # Size and class mix of every fold in one pass.
         per_fold = {
@@ -170,7 +176,57 @@ def fold_metrics(
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             return list(pool.map(run, tasks))
     finally:
-        data.unpersist()
+        if not shared:
+            data.unpersist()
+
+
+def held_out_probabilities(folded: DataFrame, tags: tuple[schemas.Tag, ...], parallelism: int = 6) -> DataFrame:
+    """``tag``, ``label`` and ``p`` of every row and tag.
+
+    ``folded`` comes from :func:`with_folds` and should be cached. A row's
+    probability is that of a classifier trained on the other folds, or 0 if these
+    have no rows. Training rows of one class give a constant probability.
+    """
+    folds = {r["_fold"]: r["count"] for r in folded.groupBy("_fold").count().collect()}
+    total = sum(folds.values())
+
+    def judged(task: tuple[int, schemas.Tag]) -> DataFrame:
+        fold, t = task
+        rows = folded.where(F.col("_fold") == fold)
+        if folds[fold] == total:
+            rows = rows.withColumn("p", F.lit(0.0))
+        else:
+            rows = probability_of(rows, fit_classifier(folded.where(F.col("_fold") != fold), t), t)
+        return rows.select(F.lit(t.name).alias("tag"), F.col(t.name).cast("int").alias("label"), "p")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        parts = list(pool.map(judged, [(fold, t) for fold in folds for t in tags]))
+    return reduce(DataFrame.union, parts, folded.sparkSession.createDataFrame([], "tag string, label int, p double"))
+
+
+def threshold_table(judged: DataFrame, tags: tuple[schemas.Tag, ...], percents: tuple[int, ...] = tuple(range(5, 100, 5))) -> DataFrame:
+    """Counts, precision and recall per tag and threshold.
+
+    A row is predicted positive if its probability is strictly above the
+    threshold. Rows are counted once by how many thresholds they pass, and the
+    counts for each threshold are sums of these. Precision and recall are null
+    where there is nothing to divide by.
+    """
+    steps = F.array(*(F.lit(x / 100) for x in percents))
+    passed = F.size(F.filter(steps, lambda step: F.col("p") > step))
+    counts = judged.groupBy("tag", passed.alias("passed")).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("positive"))
+    every = judged.sparkSession.createDataFrame([(t.name, x, i) for t in tags for i, x in enumerate(percents)], "tag string, threshold_pct int, place int")
+    above = F.col("passed") > F.col("place")
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("long")
+    table = every.join(counts, "tag", "left").groupBy("tag", "threshold_pct").agg(
+        total("n").alias("n_rows"),
+        total("positive").alias("n_positive"),
+        total(F.when(above, F.col("positive"))).alias("true_positive"),
+        total(F.when(above, F.col("n") - F.col("positive"))).alias("false_positive"),
+    )
+    share = lambda part, whole: F.when(whole > 0, part / whole)
+    hits = F.col("true_positive")
+    return table.select("*", share(hits, hits + F.col("false_positive")).alias("precision"), share(hits, F.col("n_positive")).alias("recall"))
 
 
 def cross_validate(

@@ -30,6 +30,10 @@ from stancelens.sources import tables
 from stancelens.sources.stages import StageStore
 
 
+#: Names the text that a stored decision was made on.
+BODY_KEY = "body_key"
+
+
 @dataclass
 class Inputs:
     """Locations of the three raw inputs; formats follow the extensions."""
@@ -119,27 +123,26 @@ class StancePipeline:
         return right_size(self.store.get_or_compute("training", compute))
 
     # -- models --------------------------------------------------------------------
-    def classifier(self, tag_name: str) -> LogisticRegressionModel:
+    def classifier(self, tag_name: str, training: DataFrame | None = None) -> LogisticRegressionModel:
         t = schemas.tag(tag_name)
         s = self.settings
         return self.store.get_or_fit_model(
             f"classifier_{t.name}",
-            lambda: classify.fit_classifier(self.training(), t, s.reg_param, s.max_iter),
+            lambda: classify.fit_classifier(self.training() if training is None else training, t, s.reg_param, s.max_iter),
             LogisticRegressionModel.load,
         )
 
-    def classifiers(self) -> dict[str, LogisticRegressionModel]:
-        training = self.training()
+    def classifiers(self, cached: DataFrame | None = None) -> dict[str, LogisticRegressionModel]:
+        """All classifiers; missing ones learn from ``cached`` training rows, if given."""
         missing = [t for t in self.settings.tags if not self.store.committed(f"classifier_{t}", "data/_SUCCESS")]
-        if missing:
-            training.cache()
+        training = self.training().cache() if missing and cached is None else cached
         try:
             # Independent fits over one cached table run as concurrent jobs.
             with ThreadPoolExecutor(max_workers=max(1, min(len(missing), 6))) as pool:
-                list(pool.map(self.classifier, missing))
+                list(pool.map(lambda t: self.classifier(t, training), missing))
             return {t: self.classifier(t) for t in self.settings.tags}
         finally:
-            if missing:
+            if missing and cached is None:
                 training.unpersist()
 
     # -- scoring -------------------------------------------------------------------
@@ -147,10 +150,13 @@ class StancePipeline:
         """Kept comments (any subset) -> scored rows, without storing them."""
         return score_comments(kept, self.vocabulary(), self.classifiers())
 
+    def scored_with_keys(self, load_only: bool = False, force: bool = False) -> DataFrame:
+        """The stored scored table with ``body_key``, a hash of the text scored."""
+        keyed = lambda: self.score(self.kept().withColumn(BODY_KEY, F.xxhash64("body")))
+        return self.store.get_or_compute("scored", keyed, load_only=load_only, force=force)
+
     def scored(self, load_only: bool = False, force: bool = False) -> DataFrame:
-        if load_only:
-            return self.store.get_or_compute("scored", lambda: None, load_only=True)
-        return self.store.get_or_compute("scored", lambda: self.score(self.kept()), force=force)
+        return self.scored_with_keys(load_only, force).drop(BODY_KEY)
 
     def run(self, load_only: bool = False) -> DataFrame:
         """Every stage in order; returns the stored scored table."""

@@ -386,9 +386,9 @@ def train_tag_classifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
     single-class fold reports NULL.
     """
     p = _pipeline(spark, sf_dir, "train_tag_classifiers")
-    training = p.training().cache()
+    training = classify.with_folds(p.training()).cache()  # for all fits
     try:
-        p.classifiers()
+        p.classifiers(training)
         counts = training.agg(
             F.count(F.lit(1)).alias("n"), *[F.sum(t).alias(t) for t in schemas.TAG_NAMES]
         ).first()
@@ -414,6 +414,18 @@ def cross_validate(spark: SparkSession, sf_dir: str, tag: str = "demP", reg_para
     return classify.metrics_frame(spark, metrics)
 
 
+def threshold_tuning(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Precision and recall of each tag's classifier at many thresholds, judged
+    on comments that it wasn't trained on."""
+    folded = classify.with_folds(_pipeline(spark, sf_dir, "threshold_tuning").training()).cache()
+    store = StageStore(spark, session.workspace(spark, "queries", "threshold_tuning", "judged"))
+    try:
+        judged = store.save("judged", classify.held_out_probabilities(folded, schemas.TAGS))
+    finally:
+        folded.unpersist()
+    return classify.threshold_table(judged, schemas.TAGS)
+
+
 def classifier_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Decisions of the six freshly fitted classifiers beside those of the
     same classifiers after a save and a load, for every kept comment."""
@@ -497,6 +509,19 @@ def incremental_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scorer.stored().select(*schemas.SCORED_COLUMNS)
 
 
+def refresh_scored_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored scored corpus after all comment revisions. Comments whose text
+    is unchanged keep their stored decisions."""
+    from stancelens.plans.refresh import ScoredCorpus
+
+    t, p = _tables(spark, sf_dir), _pipeline(spark, sf_dir, "refresh_scored_corpus")
+    scored = p.scored_with_keys()
+    corpus = ScoredCorpus(spark, p.store.root + "/corpus", p.vocabulary(), p.classifiers(), p.settings.markers)
+    corpus.start(t.comments(), scored)
+    corpus.refresh(t.revisions())
+    return corpus.scored()
+
+
 # -- crawl versions and revisions ------------------------------------------------------
 
 def dedupe_comments(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -142,6 +142,11 @@ def tag(name: str) -> Tag:
     raise ValueError(f"unknown tag {name!r}; expected one of {TAG_NAMES}")
 
 
+def any_tag(name: str) -> Tag:
+    """The tag of a name whose target need not be one of TARGETS."""
+    return Tag(name[:-1], name.endswith("P"))
+
+
 def tags_of(target: str) -> tuple[Tag, Tag]:
     """The (positive, negative) tags of a target."""
     if target not in TARGETS:
