@@ -3,8 +3,10 @@
 Two words are near if one inserted, deleted or replaced character leads from one
 to the other. The longer word contributes two disjoint chunks, its first and its
 last half, and one edit leaves at least one of them whole. The other word then
-has that chunk as a gram, moved by one place at most. So its positional grams
-are joined with the chunks, and every pair found is verified.
+has that chunk as a gram, moved by one place at most. The same holds for the two
+halves of what is left, so a chunk is joined together with one of these: that
+makes keys of three quarters of a word, which few other words have. The positional
+grams of the other word are joined with them, and every pair found is verified.
 """
 
 from __future__ import annotations
@@ -57,24 +59,32 @@ def word_counts(docs: DataFrame, text: str = "text", least: int = 7) -> DataFram
     return docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _pieces(size: str) -> str:
+    """SQL for an array of what one edit can leave of a word, as ``side`` and ``gram``.
+
+    ``size`` is the length of the longer of two words and sets that of all pieces:
+    a half, and half of the rest.
+    """
+    half = f"int({size} div 2)"
+    quarter = f"int(({size} - {half}) div 2)"
+    ends = [(f"{half} + {quarter}", "0"), (half, quarter), (quarter, half), ("0", f"{half} + {quarter}")]
+    return ", ".join(f"struct({size} as size, {side} as side, concat(left(word, {a}), right(word, {b})) as gram)" for side, (a, b) in enumerate(ends))
+
+
 def near_pairs(words: DataFrame) -> DataFrame:
     """(``a``, ``n_a``, ``b``, ``n_b``), once for every two words one edit apart.
 
     ``words`` has distinct values of ``word``, of at least two characters, and
-    their numbers ``n``. A chunk has half the length of its word. It can only
-    stand at the start or at the end of the other word, so that word's grams at
-    these two places are joined, for a longer word of its own length and for one
-    of a character more.
+    their numbers ``n``. A chunk can only stand at the start or at the end of the
+    other word or of its rest, so that word's grams at these places are joined,
+    for a longer word of its own length and for one of a character more.
     """
-    half = "int(length(word) div 2)"
-    chunks = f"array(struct(0 as side, left(word, {half}) as gram), struct(1 as side, right(word, {half}) as gram))"
-    grams = [f"struct(length(word) + {more} as size, {side} as side, {cut}(word, int((length(word) + {more}) div 2)) as gram)" for more in (0, 1) for side, cut in enumerate(("left", "right"))]
-    longer = words.select("word", "n", F.length("word").alias("size"), F.expr(f"inline({chunks})")).alias("x")
-    other = words.select("word", "n", F.expr(f"inline(array({', '.join(grams)}))")).alias("y")
+    longer = words.select("word", "n", F.expr(f"inline(array({_pieces('length(word)')}))")).alias("x")
+    other = words.select("word", "n", F.expr(f"inline(array({_pieces('length(word)')}, {_pieces('(length(word) + 1)')}))")).alias("y")
     alike = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("size", "side", "gram")]
-    once = F.expr("(length(x.word) > length(y.word) or x.word < y.word) and (x.side = 0 or left(x.word, length(x.gram)) != left(y.word, length(x.gram)))")
+    once = F.expr("length(x.word) > length(y.word) or x.word < y.word")
     met = longer.join(other, [*alike, once, F.expr("levenshtein(x.word, y.word, 1) = 1")])
-    return met.select(F.col("x.word").alias("a"), F.col("x.n").alias("n_a"), F.col("y.word").alias("b"), F.col("y.n").alias("n_b"))
+    return met.select(F.col("x.word").alias("a"), F.col("x.n").alias("n_a"), F.col("y.word").alias("b"), F.col("y.n").alias("n_b")).distinct()
 
 
 def variants(words: DataFrame, times: int = 10) -> DataFrame:
