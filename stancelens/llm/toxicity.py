@@ -174,22 +174,24 @@ def maximal_segments(at: np.ndarray, gain: np.ndarray, drift: float = DRIFT) ->
     place scores ``drift`` < 0. Each new place is joined with an earlier segment
     as long as that raises the score of both, which takes linear time in all.
     """
-    found: list[list[float]] = []  # first, last, total before, total after
+    # First and last place, total before and after, and the last earlier segment
+    # with a smaller total before it: following these, no segment is passed twice.
+    found: list[list] = []
     total, last = 0.0, -1
     for i, g in zip(at.tolist(), gain.tolist(), strict=True):
         before = total + drift * (i - last - 1)
         total, last = before + g, i
-        new = [i, i, before, total]
+        first, j = i, len(found) - 1
         while True:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= new[2]:
-                j -= 1
-            if j < 0 or found[j][3] >= new[3]:
+            while j >= 0 and found[j][2] >= before:
+                j = found[j][4]
+            if j < 0 or found[j][3] >= total:
                 break
-            new[0], new[2] = found[j][0], found[j][2]
+            first, _, before, _, back = found[j]
             del found[j:]
-        found.append(new)
-    return [(int(a), int(b), after - before) for a, b, before, after in found]
+            j = back
+        found.append([first, i, before, total, j])
+    return [(a, b, after - before) for a, b, before, after, _ in found]
 
 
 def _word_scores(model: ToxicityModel, words: Words) -> np.ndarray:
