@@ -25,7 +25,8 @@ def packed(docs: DataFrame) -> DataFrame:
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
     """``packed`` with ``row_key``, stored with the rows, as ids may repeat or be missing."""
-    return saved(packed(docs).withColumn("row_key", F.monotonically_increasing_id()))
+    rows = saved(packed(docs).select("doc", F.monotonically_increasing_id().alias("row_key")))
+    return rows.select("*", "doc.doc_id", "doc.text")  # stored once, in doc
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
