@@ -12,8 +12,9 @@ joined. Six things keep that join small without losing a link:
 * There are some segments more than needed, so a linked pair agrees on several.
   Each set can leave out that many of its most common segments.
 * Of the sets that agree on a segment, a few leaders are compared with all
-  others first. What that connects needs no more comparisons; the rest goes on
-  with eight times as many leaders.
+  others first. What that connects needs no more comparisons among itself; the
+  rest goes on with eight times as many leaders, those in the smallest groups
+  first, so that a large group of linked sets is never compared within.
 * Of each set there is a sketch of 512 bits, which tells that many pairs differ
   too much. Only the other pairs leave the join, to be verified on full sets.
 """
@@ -275,14 +276,17 @@ def class_components(docs: DataFrame, text: str, n: int, percent: int) -> DataFr
     links = groups = tried = None
     leaders = 4
     while True:
-        grouped = left.withColumn("component", F.col("cls"))
+        grouped = left.withColumns({"component": F.col("cls"), "weight": F.lit(1)})
         if groups is not None:
-            grouped = left.join(groups.withColumnRenamed("node", "cls"), "cls", "left").withColumn("component", F.coalesce("component", "cls"))
+            weights = groups.groupBy("component").agg(F.count("*").alias("weight"))
+            found = groups.withColumnRenamed("node", "cls").join(weights, "component")
+            grouped = left.join(found, "cls", "left").withColumns({"component": F.coalesce("component", "cls"), "weight": F.coalesce("weight", F.lit(1))})
         open_ = grouped.groupBy("sig").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("sig")
         grouped = saved(grouped.join(open_, "sig", "left_semi").join(members.drop("members"), "cls"))
         if grouped.isEmpty():
             break
-        rank = F.row_number().over(Window.partitionBy("sig").orderBy("cls"))
+        # Once the small components have led, a single one is left, which ends the segment.
+        rank = F.row_number().over(Window.partitionBy("sig").orderBy("weight", "cls"))
         lead = saved(grouped.withColumn("rank", rank).where(F.col("rank") <= leaders).drop("rank"))
         met = (F.col("l.sig") == F.col("r.sig")) & (F.col("l.component") != F.col("r.component")) & _may_link(percent)
         pairs = grouped.alias("l").join(lead.alias("r"), met).select(F.least("l.cls", "r.cls").alias("a"), F.greatest("l.cls", "r.cls").alias("b")).distinct()
