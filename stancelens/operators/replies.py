@@ -8,12 +8,14 @@ Both operators use pointer doubling, so a chain of length L is resolved in
 about log2(L) rounds of one join each, and nothing ever lists the pairs of
 a node and all its ancestors. Each round's table is checkpointed to the
 session's shared checkpoint folder, which keeps the plan short and lets a
-lost executor recompute only the current round.
+lost executor recompute only the current round. Only comments still open go
+through a round; what is settled is written once.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +42,7 @@ def reply_depth(comments: DataFrame) -> DataFrame:
     nodes = comments.select("id", "link_id", "parent_id")
     n = nodes.count()
     top = F.col("parent_id").startswith(THREAD_PREFIX)
-    state = nodes.select(
+    start = nodes.select(
         "id",
         "link_id",
         F.when(top, None).otherwise(F.expr("substring(parent_id, 4)")).alias("ptr"),
@@ -48,8 +50,9 @@ def reply_depth(comments: DataFrame) -> DataFrame:
         F.when(top, F.lit(1)).cast("long").alias("depth"),
         (top | F.col("parent_id").isNull()).alias("done"),
     ).checkpoint()
+    rounds = [start]  # of each but the last, the rows that are done count
     for _ in range(_max_rounds(n)):
-        active = state.where(~F.col("done"))
+        active = rounds[-1].where(~F.col("done"))
         if active.isEmpty():
             break
         # Only the comments that unresolved ones point at are looked up; in
@@ -57,7 +60,7 @@ def reply_depth(comments: DataFrame) -> DataFrame:
         targets = (
             active.select(F.col("ptr").alias("t_id")).where(F.col("t_id").isNotNull()).distinct().checkpoint()
         )
-        look = state.select(
+        look = _settled(rounds).select(
             F.col("id").alias("t_id"),
             F.col("ptr").alias("t_ptr"),
             F.col("dist").alias("t_dist"),
@@ -75,9 +78,14 @@ def reply_depth(comments: DataFrame) -> DataFrame:
             F.when(~missing & F.col("t_done"), F.col("dist") + F.col("t_depth")).cast("long").alias("depth"),
             (missing | F.col("t_done") | (jumped > n)).alias("done"),
         )
-        state = state.where(F.col("done")).unionByName(stepped).checkpoint()
+        rounds.append(stepped.checkpoint())
     # Anything still unresolved after the round bound sits on a loop.
-    return state.select("id", "link_id", F.when(F.col("done"), F.col("depth")).cast("int").alias("depth"))
+    return _settled(rounds).select("id", "link_id", F.when(F.col("done"), F.col("depth")).cast("int").alias("depth"))
+
+
+def _settled(rounds: list[DataFrame]) -> DataFrame:
+    """All comments: those done in earlier rounds, and the whole last one."""
+    return reduce(DataFrame.union, [*(r.where("done") for r in rounds[:-1]), rounds[-1]])
 
 
 def _spread(pointer: str) -> Column:
@@ -117,23 +125,20 @@ def reply_subtree_size(comments: DataFrame) -> DataFrame:
         .select("id", "anc", F.coalesce(F.col("n_replies"), F.lit(0)).cast("long").alias("t"))
         .checkpoint()
     )
+    # Counts of comments without a further ancestor are written as they come
+    # and added up at the end; only the others go through the next round.
+    rounds = [state]
     for _ in range(_max_rounds(n)):
-        if state.where(F.col("anc").isNotNull()).isEmpty():
+        active = rounds[-1].where(F.col("anc").isNotNull())
+        if active.isEmpty():
             break
-        pushed = state.where(F.col("anc").isNotNull()).groupBy(F.col("anc").alias("id")).agg(
-            F.sum("t").alias("extra")
-        )
-        look = state.select(F.col("id").alias("_aid"), F.col("anc").alias("_anc2"))
-        state = (
-            state.join(pushed, "id", "left")
-            .join(look, _spread("anc") == F.col("_aid"), "left")
-            .select(
-                "id",
-                F.col("_anc2").alias("anc"),
-                (F.col("t") + F.coalesce(F.col("extra"), F.lit(0))).alias("t"),
-            )
-            .checkpoint()
-        )
+        pushed = active.groupBy(F.col("anc").alias("id")).agg(F.sum("t").alias("t"))
+        look = active.select(F.col("id").alias("_aid"), F.col("anc").alias("_anc2"))
+        jumped = active.join(look, F.col("anc") == F.col("_aid"), "left").select("id", F.col("_anc2").alias("anc"), "t")
+        both = jumped.unionByName(pushed.withColumn("anc", F.lit(None).cast("string")))
+        rounds.append(both.groupBy("id").agg(F.max("anc").alias("anc"), F.sum("t").alias("t")).checkpoint())
+    settled = [r.where(F.col("anc").isNull()) for r in rounds[:-1]]
+    state = reduce(DataFrame.union, [*settled, rounds[-1]]).groupBy("id").agg(F.max("anc").alias("anc"), F.sum("t").alias("t"))
     if not state.where(F.col("anc").isNotNull()).isEmpty():
         state = _fix_parent_loops(state, first, n)
     return state.join(children, "id", "left").select(

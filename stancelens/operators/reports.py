@@ -257,15 +257,20 @@ def all_tags_thread_sentiment(scored: DataFrame, submissions: DataFrame) -> Data
     )
 
 
-def thread_shares(scored: DataFrame) -> DataFrame:
-    """One row per non-NULL thread: ``link_id, n_comments``, the share of
-    every tag, and the combined ``djtP+gopP`` / ``djtN+gopN`` means."""
-    return scored.where(F.col("link_id").isNotNull()).groupBy("link_id").agg(
+def all_shares() -> list[Column]:
+    """Aggregates of a group: ``n_comments``, the share of every tag, and the
+    combined ``djtP+gopP`` / ``djtN+gopN`` means."""
+    return [
         F.count(F.lit(1)).alias("n_comments"),
         *[F.avg(_pred(t)).alias(t.name) for t in schemas.TAGS],
         F.avg(_pred("djtP") + _pred("gopP")).alias("combined_pos"),
         F.avg(_pred("djtN") + _pred("gopN")).alias("combined_neg"),
-    )
+    ]
+
+
+def thread_shares(scored: DataFrame) -> DataFrame:
+    """One row per non-NULL thread: ``link_id`` and :func:`all_shares`."""
+    return scored.where(F.col("link_id").isNotNull()).groupBy("link_id").agg(*all_shares())
 
 
 def top_k_per_tag(threads: DataFrame, bounds: tuple[int, ...] = (1, 10), k: int = 10) -> DataFrame:

@@ -4,10 +4,10 @@ The suite is one long table ``report, subject, group_key, score, v1, v2``:
 top stories per tag with more than 1 and 10 comments, state shares per tag,
 and per target the state gap, daily shares, shares by comment score and
 thread shares beside the submission score, plus the combined
-President-and-Republican values once. Four aggregations (by day, state,
-comment score and thread) feed every report, and the suite is written in
-one pass as CSV partitioned by report and subject, so each report and
-subject lands in its own folder with a header row.
+President-and-Republican values once. One aggregation with grouping sets (by
+day, flair, comment score and thread) feeds every report, so the comments are
+read once. The suite is written in one pass as CSV partitioned by report and
+subject, so each report and subject lands in its own folder with a header row.
 """
 
 from __future__ import annotations
@@ -45,25 +45,38 @@ def _all_rows(df: DataFrame, rows: list[Column]) -> DataFrame:
     return df.select(text.explode_array(F.array(*rows)).alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in SUITE_COLUMNS])
 
 
+#: What the reports group by; each is a grouping set of its own.
+GROUPS = ["date", "author_flair_text", "score", "link_id"]
+
+
+def group_shares(scored: DataFrame) -> DataFrame:
+    """Shares of every tag by each of ``GROUPS``, from one scan.
+
+    ``grouped_by`` names the column that a row's group has its value in; the
+    other three are null. Each set has a group for null as well.
+    """
+    keys = [C.utc_day(F.col("created_utc")).alias("date"), *GROUPS[1:]]
+    keyed = scored.select(*keys, *[t.pred_column for t in schemas.TAGS])
+    # The id has a bit for each column that a row isn't grouped by.
+    every = (1 << len(GROUPS)) - 1
+    names = [F.when(F.grouping_id() == every - (1 << i), name) for i, name in enumerate(reversed(GROUPS))]
+    return keyed.groupingSets([[g] for g in GROUPS], *GROUPS).agg(F.coalesce(*names).alias("grouped_by"), *R.all_shares())
+
+
 def report_suite(scored: DataFrame, submissions: DataFrame, regions: DataFrame, bounds: tuple[int, ...] = (1, 10), k: int = 10) -> DataFrame:
     """Every report as rows of one long table (see the module docstring).
 
-    Four all-tag aggregations -- by day, state, comment score and thread --
-    each feed all their reports through one projection that emits every
-    report row of a group at once, so each aggregation (and its scan and
-    shuffle) runs once; the top stories add one top-k pass over the thread
-    aggregate.
+    The shares of all groups are stored once. Each kind of group then feeds all
+    its reports through one projection that emits every report row of a group;
+    states are told from other flairs after the aggregation, when few rows are
+    left. The top stories add one top-k pass over the threads.
     """
     tags = list(schemas.TAG_NAMES)
-
-    def shares(df: DataFrame, keys: list[Column]) -> DataFrame:
-        return df.groupBy(*keys).agg(*[F.avg(f"{t}_pred").alias(t) for t in tags])
-
-    day = shares(scored, [C.utc_day(F.col("created_utc")).alias("date")])
-    state = shares(R.state_filter(scored, regions), [F.col("author_flair_text").alias("state")])
-    by_score = shares(scored.where(F.col("score").isNotNull()), [F.col("score")])
     ensure_checkpoint_dir(scored.sparkSession)
-    threads = R.thread_shares(scored).checkpoint()  # two reports read it
+    shares = group_shares(scored).checkpoint()
+    by = {g: shares.where(F.col("grouped_by") == g) for g in GROUPS}
+    day, by_score, threads = by["date"], by["score"].where("score is not null"), by["link_id"].where("link_id is not null")
+    state = R.state_filter(by["author_flair_text"], regions).withColumnRenamed("author_flair_text", "state")
     subs = submissions.select(F.col("id").alias("_sid"), F.col("title"), F.col("score").alias("sub_score"))
     with_subs = threads.join(subs, F.col("link_id") == F.col("_sid"))
 

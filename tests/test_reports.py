@@ -1,9 +1,10 @@
 """Hand-traced report goldens on a small scored table."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from stancelens.operators import reports as R
-from stancelens.plans.report_suite import read_report_suite, report_suite, suite_reports, write_report_suite
+from stancelens.plans.report_suite import group_shares, read_report_suite, report_suite, suite_reports, write_report_suite
 
 SCORED = [
     ("c1", "Texas", 1478649599, 1, "s1", 1.0, 0.0, 1.0, 0.0, 1.0, 0.0),
@@ -138,3 +139,15 @@ def test_reports_without_rows_have_a_header(scored, subs, regions, spark, tmp_pa
         files = list((path / f"report={report}" / f"subject={subject}").glob("*.csv"))
         assert files and all(f.read_text().startswith("group_key,score,v1,v2") for f in files)
     assert _rows(read_report_suite(spark, str(path)).na.fill(0)) == _rows(suite.na.fill(0))
+
+
+def test_report_suite_reads_the_comments_once(spark, scored, subs, regions, tmp_path):
+    path = str(tmp_path / "scored")
+    scored.write.parquet(path)
+    stored = spark.read.parquet(path)
+    shares = group_shares(stored)
+    assert shares._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    # Everything else starts from the stored shares.
+    assert not [f for f in report_suite(stored, subs, regions).inputFiles() if path in f]
+    got = {tuple(r) for r in shares.where("grouped_by = 'link_id'").select("link_id", "n_comments", "demP").collect()}
+    assert got == {(r.link_id, r.n, r.p) for r in stored.groupBy("link_id").agg(F.count("*").alias("n"), F.avg("demP_pred").alias("p")).collect()}
