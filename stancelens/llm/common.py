@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def unseen(spark: SparkSession, value: str) -> Column:
+    """A secret setting as a column, read from a table of one row.
+
+    A plan shows the values of its expressions, but not those of its tables.
+    """
+    return spark.createDataFrame(pa.table({"value": [value]})).scalar()
+
+
 def fold(column: str, folds: int) -> Column:
     """Stable fold number of a row: CRC-32 of its id as text, modulo ``folds``.
 

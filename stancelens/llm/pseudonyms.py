@@ -14,7 +14,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancelens.llm.common import read_table
+from stancelens.llm.common import read_table, unseen
 from stancelens.llm.matches import cut, restore
 
 ROUNDS = 8
@@ -39,8 +39,8 @@ _CENTURY = (75, 487)
 
 
 def _feistel(value: str, left: str, right: str, kind: str, key: str) -> str:
-    """SQL that permutes 0 <= value < left * right."""
-    half = lambda x: f"cast(conv(substr(sha2(concat('{key}', '{kind}', i, ':', {x}, '{key}'), 256), 1, 15), 16, 10) as bigint)"
+    """SQL that permutes 0 <= value < left * right; ``key`` is SQL as well."""
+    half = lambda x: f"cast(conv(substr(sha2(concat({key}, '{kind}', i, ':', {x}, {key}), 256), 1, 15), 16, 10) as bigint)"
     start = f"struct(cast({value} as bigint) div ({right}) as l, cast({value} as bigint) % ({right}) as r)"
     step = f"if(i % 2 = 0, struct((s.l + {half('s.r')} % ({left})) % ({left}) as l, s.r as r), struct(s.l as l, (s.r + {half('s.l')} % ({right})) % ({right}) as r))"
     return f"aggregate(sequence(1, {ROUNDS}), {start}, (s, i) -> {step}, s -> s.l * ({right}) + s.r)"
@@ -64,7 +64,7 @@ def _pseudonym(key: str) -> str:
     only = "regexp_replace(p, '[^0-9]', '')"
     is_kind = lambda kind: f"p rlike r'^(?:{PATTERNS[kind]})$'"
 
-    hashed = lambda x, n: f"substr(sha2(concat('{key}', 'email', {x}, '{key}'), 256), 1, {n})"
+    hashed = lambda x, n: f"substr(sha2(concat({key}, 'email', {x}, {key}), 256), 1, {n})"
     email = f"concat('u', {hashed('lower(p)', 16)}, '@d', {hashed("lower(substring_index(p, '@', -1))", 10)}, '.', substring_index(p, '.', -1))"
 
     whole_ip = "aggregate(split(p, '[.]'), 0L, (s, o) -> s * 256 + cast(o as bigint))"
@@ -110,20 +110,20 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     that keeps its top-level domain. Numbers that fail their check stay as they
     are, and so does all other text. Null stays null, with no replacement.
 
-    ``key`` is a secret of letters and digits: who has it can undo the
-    permutations; other keys give unrelated pseudonyms.
+    ``key`` is a secret: who has it can undo the permutations; other keys give
+    unrelated pseudonyms. Query plans don't show it.
     """
-    if not key.isalnum():
-        raise ValueError("key must consist of letters and digits")
+    if not key:
+        raise ValueError("key must not be empty")
     # Most texts have no such value, and a search for few signs shows it.
     numbers = "(?=[0-9+(])(?:" + "|".join(p for kind, p in PATTERNS.items() if kind != "email") + ")"
     source = F.col(text)
     pieces = F.when(source.contains("@"), cut(source, f"{PATTERNS['email']}|{numbers}")).when(source.rlike(_SOME_DIGITS), cut(source, numbers))
-    done = docs.withColumn("__pieces", pieces).withColumn(
-        "__new", F.expr(f"transform(__pieces, (p, n) -> if(n % 2 = 0, p, {_pseudonym(key)}))")
+    done = docs.withColumns({"__pieces": pieces, "__key": unseen(docs.sparkSession, key)}).withColumn(
+        "__new", F.expr(f"transform(__pieces, (p, n) -> if(n % 2 = 0, p, {_pseudonym('__key')}))")
     )
     changed = F.expr("aggregate(zip_with(__pieces, __new, (a, b) -> int(a != b)), 0, (s, x) -> s + x)")
-    return done.withColumns({text: F.coalesce(restore(F.array_join("__new", "")), source), "n_replaced": F.coalesce(changed, F.lit(0))}).drop("__pieces", "__new")
+    return done.withColumns({text: F.coalesce(restore(F.array_join("__new", "")), source), "n_replaced": F.coalesce(changed, F.lit(0))}).drop("__pieces", "__key", "__new")
 
 
 def document_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
