@@ -132,6 +132,15 @@ def first_rejection(rules: list[Rule], column: pa.Array, open_: np.ndarray) -> n
     return found
 
 
+def sampled(docs: DataFrame, text: str, rows: int, longest: int) -> pa.Array:
+    """``rows`` texts from anywhere in the table, or all if there are fewer.
+
+    None has more than ``longest`` bytes, which bounds what the driver gets.
+    """
+    short = docs.select(F.col(text).alias("text")).where(F.octet_length("text") <= longest)
+    return pa.array(short.orderBy(F.rand(0)).limit(rows).toPandas()["text"], pa.string())
+
+
 def judge(
     docs: DataFrame,
     text: str = "text",
@@ -140,19 +149,19 @@ def judge(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     sample_rows: int = 500,
+    sample_longest: int = 20_000,
 ) -> DataFrame:
     """Measures and verdict for each document, with the ``keep`` columns.
 
     ``base_failed`` marks texts under ``min_words`` words or with more than
     ``max_repeat_percent`` of 100 words repeated; the cascade of ``rules`` judges
-    the others. A null text counts as empty. ``sample_rows`` texts set the order
-    of the rules and nothing else.
+    the others. A null text counts as empty. ``sample_rows`` texts of at most
+    ``sample_longest`` bytes set the order of the rules and nothing else.
     """
     keep = ["doc_id"] if keep is None else keep
     rules = PROSE_RULES if rules is None else rules
     source = docs.select(*keep, F.col(text).alias("__text"))
-    sample = source.select("__text").limit(sample_rows).toPandas()["__text"]
-    rules = ordered(rules, pa.array(sample, pa.string()))
+    rules = ordered(rules, sampled(source, "__text", sample_rows, sample_longest))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema[:-1])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -151,3 +151,11 @@ def test_word_model_equals_brute_force(spark):
 
 def test_digest_of_no_items(spark):
     assert hashlib.sha256(b"").hexdigest() == spark.range(1).select(F.sha2(F.lit(""), 256)).first()[0]
+
+
+def test_the_sample_for_the_order_of_rules_is_bounded(spark):
+    docs = spark.range(1000).select(F.when(F.col("id") % 2 == 0, F.repeat(F.lit("é"), 60)).otherwise(F.col("id").cast("string")).alias("text"))
+    found = quality.sampled(docs, "text", 20, 100).to_pylist()  # 60 characters of two bytes are too long
+    assert len(found) == 20 and all(len(x) < 5 for x in found)
+    assert max(map(int, found)) > 500  # not the first rows
+    assert len(quality.sampled(docs.limit(0), "text", 20, 100)) == 0
