@@ -1,14 +1,16 @@
 """Probability of a word over all its segmentations into vocabulary pieces.
 
-The pieces and their scores come from an existing SentencePiece vocabulary. The
-forward recursion runs over the bytes of many words at once, in log space.
+The pieces come from an existing SentencePiece vocabulary and their probabilities
+from training texts. The forward recursion runs over the bytes of many words at once, in log space.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
+import sentencepiece
 
 from stancelens.llm.textblocks import BYTE_VALUE_CASED, mix
 
@@ -53,29 +55,36 @@ def _tables(scores: dict[bytes, float]) -> list[tuple[np.ndarray, np.ndarray]]:
     return levels
 
 
-def load_pieces(path: str) -> PieceModel:
-    """Read the pieces and scores of a SentencePiece model file.
+def read_pieces(vocabulary: bytes) -> sentencepiece.SentencePieceProcessor:
+    """The vocabulary in the bytes of a SentencePiece model file."""
+    return sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
 
-    Scores of a unigram vocabulary are log-probabilities and are used as they
-    are. A BPE vocabulary scores its pieces by negative rank, which stands for a
-    probability in proportion to 1 / (rank + 1). Bytes can always stand alone,
-    with the vocabulary's byte pieces as its rarest entries.
+
+def count_pieces(model: sentencepiece.SentencePieceProcessor, words: list[str], counts: np.ndarray) -> np.ndarray:
+    """How often each piece occurs in words that occur ``counts`` times."""
+    pieces = model.encode(words, out_type=int)
+    times = np.repeat(counts, np.fromiter(map(len, pieces), np.int64, len(pieces)))
+    ids = np.fromiter(chain.from_iterable(pieces), np.int64, len(times))
+    return np.bincount(ids, weights=times, minlength=model.vocab_size()).astype(np.int64)
+
+
+def learn_pieces(vocabulary: bytes, counts: np.ndarray, ends: int) -> PieceModel:
+    """Probabilities of pieces from their counts in ``ends`` training texts.
+
+    Each piece, and the end of a text, counts once more than it was seen. All
+    bytes are pieces, so that every word has a probability.
     """
-    import sentencepiece
-
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
-    ids = [i for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-    raw = {model.id_to_piece(i).replace("▁", " ").encode(): model.get_score(i) for i in ids if not model.is_byte(i)}
-    raw = {piece: s for piece, s in raw.items() if piece and b" " not in piece[1:] and s > -1e8}
-    lowest = min(raw.values(), default=0.0)
-    ranked = lowest <= -1000  # no log-probability is that small
-    weight = (lambda s: -np.log1p(-s)) if ranked else float
-    scores = {bytes([b]): weight(lowest - 1) for b in range(256)}
-    scores.update({piece: weight(s) for piece, s in raw.items()})
-    end = weight(0.0) if ranked else max(raw.values())
-    total = np.logaddexp(end, np.logaddexp.reduce(list(scores.values())))
-    scores = {piece: float(s - total) for piece, s in scores.items()}
-    return PieceModel(scores, float(end - total), max(map(len, scores)), _tables(scores))
+    model = read_pieces(vocabulary)
+    seen = {bytes([b]): 1 for b in range(256)}
+    for i, n in enumerate(counts.tolist()):
+        if model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
+            continue
+        piece = bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
+        if piece and b" " not in piece[1:]:
+            seen[piece] = seen.get(piece, 1) + n
+    total = np.log(sum(seen.values()) + ends + 1)
+    scores = {piece: float(np.log(n) - total) for piece, n in seen.items()}
+    return PieceModel(scores, float(np.log(ends + 1) - total), max(map(len, scores)), _tables(scores))
 
 
 def _one(model: PieceModel, word: bytes) -> float:

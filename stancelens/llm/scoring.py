@@ -1,7 +1,8 @@
 """Language-model scores of documents.
 
-``score`` is the log-probability of a text under a subword lattice: each word
-counts with all its segmentations into the pieces of an existing vocabulary.
+``score`` is the log-probability of a text under a lattice: each word counts with
+all its segmentations into the pieces of an existing vocabulary, and as a whole if
+training texts have it. Pieces and words are as likely as in the training texts.
 ``base_score`` is an add-one unigram model over whole words, counted on the
 training documents, for comparison.
 
@@ -23,13 +24,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stancelens.llm.common import fold, read_table, saved
-from stancelens.llm.lattice import load_pieces, log_probabilities
+from stancelens.llm.lattice import count_pieces, learn_pieces, log_probabilities, read_pieces
 from stancelens.llm.textblocks import LOWER, NON_SPACE, sums_by_text, word_blocks
 
 #: Words with more than this share of all tokens, at most 65,536, are frequent.
 FREQUENT_SHARE = 1 / 65536
 _FLUSH = 2_000_000
 _BLOCK = 4 << 20
+#: Bucket of the counts of vocabulary pieces.
+_PIECES = -1
 
 
 def _buckets(spark: SparkSession) -> int:
@@ -58,10 +61,11 @@ def _array(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(x for x in column.to_pylist() if x), dtype=dtype)
 
 
-def count_words(texts: DataFrame, text: str = "text") -> DataFrame:
+def count_words(texts: DataFrame, vocabulary: bytes, text: str = "text") -> DataFrame:
     """Occurrences of every distinct word, packed by hash bucket.
 
-    Rows: ``bucket``, ``hashes`` (sorted), ``counts``, ``tokens``, ``types``.
+    Rows: ``bucket``, ``hashes`` (sorted), ``counts``, ``tokens``, ``types``. One
+    more row, with bucket -1, counts the pieces of all words by their ids.
     """
     buckets = _buckets(texts.sparkSession)
 
@@ -74,9 +78,14 @@ def count_words(texts: DataFrame, text: str = "text") -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        model = read_pieces(vocabulary)
+        pieces = np.zeros(model.vocab_size(), np.int64)
         for batch in batches:
             for _, _, words in word_blocks(batch.column(0), NON_SPACE, _BLOCK):
-                h, n = np.unique(words.hash, return_counts=True)
+                h, first, n = np.unique(words.hash, return_index=True, return_counts=True)
+                data = LOWER[words.data].tobytes()
+                spans = zip(words.start[first].tolist(), words.end[first].tolist(), strict=True)
+                pieces += count_pieces(model, [data[a:b].decode() for a, b in spans], n)
                 hashes, counts = np.concatenate([hashes, h]), np.concatenate([counts, n])
                 if len(hashes) > _FLUSH:
                     hashes, counts = _merge(hashes, counts)
@@ -85,6 +94,9 @@ def count_words(texts: DataFrame, text: str = "text") -> DataFrame:
                         hashes, counts = hashes[:0], counts[:0]
         if len(hashes):
             yield from packed(hashes, counts)
+        ids = np.flatnonzero(pieces)
+        if len(ids):
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array([_PIECES], pa.int32()), "hashes": [ids.astype(np.uint64).tobytes()], "counts": [pieces[ids].tobytes()]})
 
     def merge(table: pa.Table) -> pa.Table:
         hashes, counts = _merge(_array(table["hashes"], np.uint64), _array(table["counts"], np.int64))
@@ -126,14 +138,29 @@ def score(docs: DataFrame, training: Column, vocabulary: str, doc_id: str = "doc
     table, so that a task that runs again sees the same rows.
     """
     spark = docs.sparkSession
-    pieces = spark.sparkContext.broadcast(load_pieces(vocabulary))
+    with open(vocabulary, "rb") as file:
+        model = file.read()
     train = docs.where(training)
-    counts = saved(count_words(train, text))
+    every = saved(count_words(train, model, text))
+    counts = every.where(F.col("bucket") != _PIECES)
     ends = train.count()
+    seen = np.zeros(read_pieces(model).vocab_size(), np.int64)
+    for row in every.where(F.col("bucket") == _PIECES).collect():
+        seen[np.frombuffer(row["hashes"], np.uint64).astype(np.int64)] = np.frombuffer(row["counts"], np.int64)
+    pieces = spark.sparkContext.broadcast(learn_pieces(model, seen, ends))
     sums = counts.agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("n"), F.coalesce(F.sum("types"), F.lit(0)).alias("v")).first()
     tokens, types = sums["n"] + ends, sums["v"] + (ends > 0)
     frequent = spark.sparkContext.broadcast(_frequent(counts, tokens * FREQUENT_SHARE))
     unit = float(np.log10(tokens + types + 1))
+    # Training texts have a new word about as often as they have distinct ones,
+    # so that is the weight of the segmentations beside the count of the word.
+    new = float(types + 1)
+
+    def likely(n: np.ndarray, lattice: np.ndarray) -> np.ndarray:
+        """log10 probability of words by their counts and their segmentations."""
+        with np.errstate(divide="ignore"):
+            return (np.logaddexp(np.log(n), np.log(new) + lattice.astype(np.float64)) - np.log(tokens + new)) / np.log(10)
+
     buckets = _buckets(spark)
     kind = docs.schema[doc_id].dataType.simpleString()
 
@@ -146,15 +173,16 @@ def score(docs: DataFrame, training: Column, vocabulary: str, doc_id: str = "doc
             for lo, hi, words in word_blocks(batch.column(1), NON_SPACE, _BLOCK):
                 uniq, first, of = np.unique(words.hash, return_index=True, return_inverse=True)
                 known = _look_up(uniq, keys, values)
-                lattice = log_probabilities(pieces.value, LOWER[words.data], words.start[first], words.end[first])
+                lattice = log_probabilities(pieces.value, LOWER[words.data], words.start[first], words.end[first]).astype(np.float32)
                 n = known[of]
                 base = sums_by_text(np.log10(n + 1.0), words.bounds) + np.log10(ends + 1.0)
-                total = (sums_by_text(lattice[of], words.bounds) + pieces.value.end) / np.log(10)
+                total = sums_by_text(likely(known, lattice)[of], words.bounds) + likely(np.array([ends]), np.array([pieces.value.end]))
                 known_tokens = sums_by_text((n > 0).astype(np.int64), words.bounds) + (ends > 0)
                 rare = np.flatnonzero(n == 0)
                 text = words.text_of()[rare].astype(np.uint32)
                 order, present, cuts = _by_bucket(words.hash[rare], buckets)
                 hashes, text = words.hash[rare][order], text[order]
+                segmented = lattice[of][rare][order]
                 cut = lambda x: [x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
                 one, rows = len(present), len(present) + 1
                 yield pa.RecordBatch.from_arrays(
@@ -166,7 +194,7 @@ def score(docs: DataFrame, training: Column, vocabulary: str, doc_id: str = "doc
                         pa.array([None] * one + [known_tokens.astype(np.int64).tobytes()], pa.binary()),
                         pa.array([None] * one + [base.tobytes()], pa.binary()),
                         pa.array([None] * one + [(words.n_words + 1).astype(np.int64).tobytes()], pa.binary()),
-                        pa.array([None] * one + [total.tobytes()], pa.binary()),
+                        pa.array([*cut(segmented), total.tobytes()], pa.binary()),
                         pa.array([None] * one + [batch.column(0)[lo:hi].to_pylist()], pa.list_(batch.schema.field(0).type)),
                     ],
                     names=names,
@@ -183,31 +211,35 @@ def score(docs: DataFrame, training: Column, vocabulary: str, doc_id: str = "doc
         held = table.filter(pa.compute.is_valid(table["counts"]))
         keys, values = _array(held["hashes"], np.uint64), _array(held["counts"], np.int64)
         asked = table.filter(pa.compute.is_null(table["counts"]))
-        out: dict[str, list] = {"block": asked["block"].to_pylist(), "texts": [], "known": [], "base": []}
-        for hashes, texts in zip(asked["hashes"].to_pylist(), asked["texts"].to_pylist(), strict=True):
+        out: dict[str, list] = {"block": asked["block"].to_pylist(), "texts": [], "known": [], "base": [], "total": []}
+        for hashes, texts, segmented in zip(*(asked[c].to_pylist() for c in ("hashes", "texts", "total")), strict=True):
             n = _look_up(np.frombuffer(hashes, np.uint64), keys, values)
             text, of = np.unique(np.frombuffer(texts, np.uint32)[n > 0], return_inverse=True)
+            lattice = np.frombuffer(segmented, np.float32)[n > 0]
             n = n[n > 0]
+            more = likely(n, lattice) - likely(np.zeros(len(n)), lattice)
+            out["total"].append(np.bincount(of, weights=more, minlength=len(text)).astype(np.float64).tobytes())
             out["texts"].append(text.tobytes())
             out["known"].append(np.bincount(of, minlength=len(text)).astype(np.int64).tobytes())
             out["base"].append(np.bincount(of, weights=np.log10(n + 1.0), minlength=len(text)).astype(np.float64).tobytes())
         rows = len(out["block"])
-        types = {"block": pa.int64(), "texts": pa.binary(), "known": pa.binary(), "base": pa.binary()}
+        types = {"block": pa.int64(), "texts": pa.binary(), "known": pa.binary(), "base": pa.binary(), "total": pa.binary()}
         result = pa.table({k: pa.array(v, types[k]) for k, v in out.items()})
-        for name in ("n", "total", "ids"):
+        for name in ("n", "ids"):
             result = result.append_column(name, pa.nulls(rows, table.schema.field(name).type))
-        return result
+        return result.select([c for c in table.column_names if c in result.column_names])
 
     def finish(table: pa.Table) -> pa.Table:
         own = table.filter(pa.compute.is_valid(table["n"]))
-        known, base = _array(own["known"], np.int64).copy(), _array(own["base"], np.float64).copy()
+        known, base, total = _array(own["known"], np.int64).copy(), _array(own["base"], np.float64).copy(), _array(own["total"], np.float64).copy()
         added = table.filter(pa.compute.is_null(table["n"]))
         text = _array(added["texts"], np.uint32)
         known += np.bincount(text, weights=_array(added["known"], np.int64), minlength=len(known)).astype(np.int64)
         base += np.bincount(text, weights=_array(added["base"], np.float64), minlength=len(base))
+        total += np.bincount(text, weights=_array(added["total"], np.float64), minlength=len(total))
         n = _array(own["n"], np.int64)
         ids = own["ids"].combine_chunks().flatten()
-        return pa.table({"id": ids, "n_tokens": n, "n_known": known, "base_score": base - n * unit, "score": _array(own["total"], np.float64)})
+        return pa.table({"id": ids, "n_tokens": n, "n_known": known, "base_score": base - n * unit, "score": total})
 
     sent = docs.select(doc_id, text).mapInArrow(send, schema)
     both = sent.unionByName(counts.select("bucket", "hashes", "counts"), allowMissingColumns=True)

@@ -149,6 +149,21 @@ def test_word_model_equals_brute_force(spark):
         assert got[i].base_score == pytest.approx(sum(math.log10((counts[w] + 1) / total) for w in split(t)))
 
 
+def test_scores_of_new_texts_are_as_likely_as_their_words(spark):
+    # Texts made up for the test; every seventh is kept from training.
+    nouns, verbs = ["harbour", "engine", "village", "teacher", "orchard"], ["repairs", "visits", "describes", "admires"]
+    texts = [f"the {nouns[i % 5]} {verbs[i % 4]} the old {nouns[i // 5 % 5]} near the river {i % 3} times" for i in range(210)]
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = scoring.score(_docs(spark, texts), F.col("doc_id") % 7 != 2, vocabulary).where("doc_id % 7 = 2").collect()
+    assert len(rows) == 30 and all(math.isfinite(r.score) and 1.05 * r.base_score < r.score < 0 for r in rows)
+
+
+def test_without_training_texts_scores_are_finite(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    got = scoring.score(_docs(spark, ["a b", None, "漢字" * 40]), F.lit(False), vocabulary).collect()
+    assert len(got) == 3 and all(math.isfinite(r.score) and r.score < 0 for r in got)
+
+
 def test_digest_of_no_items(spark):
     assert hashlib.sha256(b"").hexdigest() == spark.range(1).select(F.sha2(F.lit(""), 256)).first()[0]
 
