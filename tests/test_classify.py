@@ -78,6 +78,15 @@ def test_chained_models_do_not_clash(spark, training):
     assert {"demP_pred", "gopP_pred"} <= set(out.columns)
 
 
+def test_a_decision_is_computed_alone_and_equals_the_threshold(spark, training):
+    tag = schemas.tag("gopP")
+    model = classify.fit_classifier(training, tag)
+    out = classify.predict_tag(training, model, tag)
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("UDF(") == 1
+    p = classify.probability_of(training, model, tag, "p").select("id", classify.decision(F.col("p"), tag))
+    assert sorted(out.select("id", "gopP_pred").collect()) == sorted(p.collect())
+
+
 def test_save_and_load_keep_predictions(spark, training, scratch_dir):
     tag = schemas.tag("djtP")
     model = classify.fit_classifier(training, tag)
