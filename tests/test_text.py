@@ -1,6 +1,7 @@
 """Hand-traced goldens and properties of the text normaliser."""
 
 import json
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -139,3 +140,10 @@ def test_long_runs_of_openings_take_linear_time(spark):
     got = [r[0] for r in rows.select(text.strip_urls(F.col("body"))).collect()]
     assert time.time() - began < 10
     assert got == [("[ " * 38_000).strip(), "http" * 19_000]
+
+
+def test_word_characters_exclude_single_characters_and_no_ranges():
+    spaces_marks_and_symbols = {" ", *text.MARKS, *text.SYMBOLS}
+    assert set(re.findall(r"\\?(.)", text.WORD_CHAR[2:-1])) == spaces_marks_and_symbols
+    ascii_words = [chr(i) for i in range(128) if re.fullmatch(text.WORD_CHAR, chr(i))]
+    assert ascii_words == [chr(i) for i in range(128) if chr(i) not in spaces_marks_and_symbols]
