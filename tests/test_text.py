@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stancelens.functions import text
+from stancelens.functions import grams, text
 
 # body, clean, bigrams, trigrams; unigrams are the clean tokens without marks.
 GOLDENS = [
@@ -147,3 +147,19 @@ def test_word_characters_exclude_single_characters_and_no_ranges():
     assert set(re.findall(r"\\?(.)", text.WORD_CHAR[2:-1])) == spaces_marks_and_symbols
     ascii_words = [chr(i) for i in range(128) if re.fullmatch(text.WORD_CHAR, chr(i))]
     assert ascii_words == [chr(i) for i in range(128) if chr(i) not in spaces_marks_and_symbols]
+
+
+def test_term_totals_equal_the_terms_of_each_row(spark):
+    bodies = ["a b c. d e f a b", "..,x-y..z!! (q) 'tis", "", " ", None, "***", "?", "é—ü [l](t) http://a.b c", "x" * 3000 + ". y", "a　b _c_ d", "!a ! b"]
+    df = spark.createDataFrame([(b, float(i % 2)) for i, b in enumerate(bodies * 3)], "body string, x double")
+    want = {}
+    for r in text.feature_terms(df).collect():
+        for term in set(r.terms):
+            n, total, x = want.get(term, (0, 0, 0.0))
+            want[term] = (n + 1, total + r.terms.count(term), x + r.x)
+    totals = lambda: {r.term: (r.doc_count, r.total_count, r.x) for r in text.term_totals(df, sums=("x",)).collect()}
+    assert totals() == want
+    # The same from a task that can hold few terms and reads few rows at a time.
+    parts = grams.term_totals(df.select("x", text.normalised_text(F.col("body")).alias("t")).coalesce(1), "t", grams.byte_kinds(text.MARKS, text.SYMBOLS), ["x"], held=4, size=8)
+    assert {r.term: (r.n, r.m, r.x) for r in parts.groupBy("term").agg(F.sum("doc_count").alias("n"), F.sum("total_count").alias("m"), F.sum("x").alias("x")).collect()} == want
+    assert parts.count() > len(want)
