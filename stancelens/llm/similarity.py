@@ -106,7 +106,8 @@ def _signatures(members: np.ndarray, percent: int, edges: list[int]) -> Iterator
 
 def _agreeing(docs: DataFrame, text: str, n: int, percent: int) -> DataFrame:
     """(``sig``, ``cls``, ``band``, ``agree``) of segments that several classes have."""
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A task holds the segments of one bucket.
+    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = _edges(percent)
 
     def pack(held: list) -> Iterator[pa.RecordBatch]:
@@ -181,7 +182,7 @@ def _agreeing(docs: DataFrame, text: str, n: int, percent: int) -> DataFrame:
         yield sort_out()
 
     sent = docs.select(text).mapInArrow(send, "bucket int, cls binary, note binary, count binary, sigs binary")
-    return sent.repartition(buckets, "bucket").mapInArrow(meet, "sig long, cls long, band int, agree int").distinct()
+    return sent.repartitionById(buckets, F.col("bucket")).mapInArrow(meet, "sig long, cls long, band int, agree int").distinct()
 
 
 def _rarest(shared: DataFrame) -> DataFrame:
