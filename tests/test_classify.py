@@ -111,3 +111,10 @@ def test_fold_metrics_single_class_tag_gives_null_auc(spark, training):
     metrics = classify.fold_metrics(training, schemas.tag("demN"))
     assert len(metrics) == 5 and all(m["auc"] is None for m in metrics)
     assert sum(m["n_test"] for m in metrics) == training.count()
+
+
+def test_fewer_fits_run_at_once_with_more_features(spark):
+    rows = lambda size: spark.createDataFrame([(Vectors.sparse(size, [0], [1.0]),)], ["features"])
+    assert classify.fits_at_once(rows(262_144)) == 3
+    assert classify.fits_at_once(rows(10)) > 24
+    assert classify.fits_at_once(rows(10).limit(0)) >= 1
