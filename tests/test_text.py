@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stancelens.functions import grams, text
+from stancelens.plans.queries import sanitize_file
 
 # body, clean, bigrams, trigrams; unigrams are the clean tokens without marks.
 GOLDENS = [
@@ -163,3 +164,9 @@ def test_term_totals_equal_the_terms_of_each_row(spark):
     parts = grams.term_totals(df.select("x", text.normalised_text(F.col("body")).alias("t")).coalesce(1), "t", grams.byte_kinds(text.MARKS, text.SYMBOLS), ["x"], held=4, size=8)
     assert {r.term: (r.n, r.m, r.x) for r in parts.groupBy("term").agg(F.sum("doc_count").alias("n"), F.sum("total_count").alias("m"), F.sum("x").alias("x")).collect()} == want
     assert parts.count() > len(want)
+
+
+def test_sanitized_files_are_compressed_well(spark, tmp_path):
+    spark.createDataFrame([("a", "b c. d")], "id string, body string").write.parquet(str(tmp_path / "in.parquet"))
+    got = sanitize_file(spark, str(tmp_path / "in.parquet"), str(tmp_path / "out"), "parquet")
+    assert got.first().bigrams == "b_c" and list((tmp_path / "out").glob("*.zstd.parquet"))
