@@ -170,3 +170,17 @@ def test_sanitized_files_are_compressed_well(spark, tmp_path):
     spark.createDataFrame([("a", "b c. d")], "id string, body string").write.parquet(str(tmp_path / "in.parquet"))
     got = sanitize_file(spark, str(tmp_path / "in.parquet"), str(tmp_path / "out"), "parquet")
     assert got.first().bigrams == "b_c" and list((tmp_path / "out").glob("*.zstd.parquet"))
+
+
+def test_a_plain_space_is_not_replaced_by_itself(spark):
+    found = F.regexp_count(F.col("x"), F.lit(text.WHITESPACE_CLASS))
+    assert [r[0] for r in spark.createDataFrame([("a b c",), ("a\tb\u2003c",)], "x string").select(found).collect()] == [0, 2]
+
+
+def test_links_and_addresses_are_found_in_every_mix(spark):
+    bodies = ["a [b](c) d", "see http://x.y/z now", "[ht](q)tp://x.y/z end", "[a](b) http://x.y/z\u2003end", "plain\ttext", "", None]
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    every_step = F.lower(text.delete_urls(text.prepared_text(F.col("body"))))
+    got = df.select(text.normalised_text(F.col("body")).alias("x"), every_step.alias("y")).collect()
+    assert [r.x for r in got] == [r.y for r in got]
+    assert got[2].x.split() == ["end"]
