@@ -7,7 +7,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from stancelens import schemas
-from stancelens.operators import classify
+from stancelens.functions import text
+from stancelens.operators import classify, features
 
 
 def test_threshold_goldens(spark):
@@ -118,3 +119,18 @@ def test_fewer_fits_run_at_once_with_more_features(spark):
     assert classify.fits_at_once(rows(262_144)) == 3
     assert classify.fits_at_once(rows(10)) > 24
     assert classify.fits_at_once(rows(10).limit(0)) >= 1
+
+
+def test_decisions_on_texts_equal_those_on_counted_terms(spark):
+    bodies = ["good good day", "a bad, bad day", "good [day](x) http://a.b/c", "unseen", "", None] * 3
+    rows = spark.createDataFrame([(str(i), b, float(i % 3 == 0), float(i % 2)) for i, b in enumerate(bodies)], "id string, body string, demP double, demN double")
+    terms = text.feature_terms(rows, out="text")
+    vocabulary = features.fit_vocabulary(terms, min_docs=2)
+    counted = vocabulary.transform(terms).cache()
+    models = {t: classify.fit_classifier(counted, schemas.tag(t)) for t in ("demP", "demN")}
+    expected = classify.predict_tags(counted, models).select("id", "demP_pred", "demN_pred")
+    decided = classify.decide(rows.select("id", "body"), vocabulary, {f"{t}_pred": m for t, m in models.items()})
+    assert sorted(decided.collect()) == sorted(expected.collect())
+    assert len({r.demP_pred for r in expected.collect()}) == 2
+    plan = decided._jdf.queryExecution().executedPlan().toString()
+    assert "UDF" not in plan  # no vector is built for a row
