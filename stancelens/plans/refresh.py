@@ -1,23 +1,26 @@
 """The scored corpus kept up to date with later observations of its comments.
 
 The table has one row per comment: its newest values, and the decisions of the
-saved classifiers on its current text if the comment is one to keep. Revisions
-rewrite only the buckets in which they change something, and only comments with
-a new text are scored.
+saved classifiers on its current text if the comment is one to keep. The text
+itself isn't stored, only a key of it: a revision that changes a text brings the
+new one. Revisions rewrite only the buckets in which they change something, and
+only comments with a new text are scored.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stancelens import schemas
 from stancelens.operators import prepare
 from stancelens.plans.pipeline import BODY_KEY, score_comments
 from stancelens.session import run_id
-from stancelens.sources.buckets import BucketedTable
+from stancelens.sources.buckets import BUCKET, BucketedTable
 
 
 class ScoredCorpus:
@@ -44,42 +47,64 @@ class ScoredCorpus:
         return F.coalesce(kept, F.lit(False))
 
     def _decided(self, rows: DataFrame) -> DataFrame:
-        """Score the rows to keep whose text isn't the one last scored.
+        """Score the rows with a new text in ``body``, unless it is the one last scored.
 
-        Decisions on a text that is no longer kept are removed.
+        Rows without a text keep their decisions. Where a new text isn't one to
+        keep, the decisions are removed.
         """
-        key = F.xxhash64("body")
+        key = F.when(self._kept(), F.xxhash64("body"))
         known = F.col(BODY_KEY).eqNullSafe(key) & F.col(self.decisions[0]).isNotNull()
-        columns = rows.columns
-        new = rows.where(self._kept() & ~known).drop(*self.decisions).withColumn(BODY_KEY, key).withColumn("_body", F.col("body"))
-        scored = score_comments(new, self.vocabulary, self.models).withColumnRenamed("_body", "body")
+        columns = [c for c in rows.columns if c != "body"]
+        new = rows.where(self._kept() & ~known).drop(*self.decisions).withColumn(BODY_KEY, key)
+        scored = score_comments(new, self.vocabulary, self.models)
         rest = rows.where(~self._kept() | known)
-        gone = {c: F.when(self._kept(), F.col(c)) for c in [*self.decisions, BODY_KEY]}
+        gone = {c: F.when(F.col("body").isNull() | self._kept(), F.col(c)) for c in [*self.decisions, BODY_KEY]}
         return rest.withColumns(gone).select(*columns).union(scored.select(*columns))
 
+    def _update(self, rows: DataFrame) -> list[int]:
+        """Put changed rows, with any new text in ``body``, in the place of the stored ones."""
+        path = f"{self.root}/changes/{run_id()}"
+        rows.write.parquet(path)
+        rows = self.spark.read.schema(rows.schema).parquet(path)
+        decided = self._decided(rows)
+        touched = [r[0] for r in rows.select(self.table.bucket_of("id")).distinct().collect()]
+        if touched:
+            self.table.upsert(decided, touched)
+        return touched
+
     def start(self, comments: DataFrame, scored: DataFrame) -> None:
         """Build the table, unless it is there, from crawled comments.
 
         ``scored`` has decisions already made, with ``id`` and the key of the
         text; only other texts are scored.
         """
-        if self.table.exists():
-            return
-        latest = prepare.strip_id_prefixes(prepare.latest_version(comments.select(*schemas.KEPT_COLUMNS, "retrieved_on")))
-        latest = latest.withColumns({"body_at": F.col("retrieved_on"), "author_at": F.col("retrieved_on"), "_key": F.xxhash64("body")})
-        made = scored.select(F.col("id").alias("_id"), BODY_KEY, *self.decisions).dropDuplicates(["_id", BODY_KEY])
+        comments = comments.select(*schemas.KEPT_COLUMNS, "retrieved_on").withColumn("_key", F.when(self._kept(), F.xxhash64("body")))
+        if not self.table.exists():
+            self.table.replace(self._newest(comments, scored))
+        # The texts are only fetched for rows that lack decisions, mostly none.
+        path = f"{self.root}/lacking/{run_id()}"
+        self.table.read().where(F.col(BODY_KEY).isNotNull() & F.col(self.decisions[0]).isNull()).write.parquet(path)
+        lacking = self.spark.read.schema(self.table.read().schema).parquet(path)
+        texts = comments.select(F.col("id").alias("_id"), "_key", "body")
         same = (F.col("id") == F.col("_id")) & (F.col("_key") == F.col(BODY_KEY))
-        self.table.replace(self._decided(latest.join(made, same, "left").drop("_id", "_key")))
-
-    def changed_buckets(self, revisions: DataFrame) -> list[int]:
-        """Buckets in which a revision is newer than what it would replace."""
-        seen = revisions.select("id").distinct()
-        near = [r[0] for r in seen.select(self.table.bucket_of("id")).distinct().collect()]
-        stored = self.table.read(near).select(F.col("id").alias("_id"), F.col("retrieved_on").alias("_at"), "body_at", "author_at")
-        at = F.col("retrieved_on")
-        newer = (at > F.col("_at")) | (F.col("body").isNotNull() & (at > F.col("body_at"))) | (F.col("author").isNotNull() & (at > F.col("author_at")))
-        found = revisions.join(stored, F.col("id") == F.col("_id")).where(newer)
-        return [r[0] for r in found.select(self.table.bucket_of("id")).distinct().collect()]
+        self._update(lacking.join(texts, same).drop("_id", "_key").dropDuplicates(["id"]))
+
+    def _newest(self, comments: DataFrame, scored: DataFrame) -> DataFrame:
+        """The newest version of each comment, with the decisions made on its text.
+
+        Comments and decisions are brought together by bucket, in one shuffle and
+        without the texts.
+        """
+        crawled = prepare.strip_id_prefixes(comments.withColumnRenamed("_key", BODY_KEY).drop("body")).withColumn("_made", F.lit(False))
+        made = scored.select("id", BODY_KEY, *self.decisions).withColumn("_made", F.lit(True))
+        rows = self.table.dealt(crawled.unionByName(made, allowMissingColumns=True))
+        own = Window.partitionBy(BUCKET, "id")
+        newest = own.orderBy("_made", F.col("retrieved_on").desc())
+        rows = rows.withColumns({"_rank": F.row_number().over(newest), "_key": F.first(BODY_KEY).over(newest)})
+        same = F.col(BODY_KEY) == F.col("_key")
+        rows = rows.withColumns({c: F.max(F.when(same, F.col(c))).over(own) for c in self.decisions})
+        rows = rows.where((F.col("_rank") == 1) & ~F.col("_made")).drop("_rank", "_key", "_made")
+        return rows.withColumns({"body_at": F.col("retrieved_on"), "author_at": F.col("retrieved_on")})
 
     def refresh(self, revisions: DataFrame) -> list[int]:
         """Apply revisions in any order; returns the buckets that were rewritten.
@@ -87,13 +112,14 @@ class ScoredCorpus:
         Those of unknown comments are set aside under ``quarantine``. Applying
         the same revisions again rewrites nothing.
         """
-        prepare.unknown_revisions(self.table.read(), revisions).write.parquet(f"{self.root}/quarantine/{run_id()}")
-        touched = self.changed_buckets(revisions)
-        if touched:
-            own = revisions.where(self.table.bucket_of("id").isin(touched))
-            merged, _ = prepare.merge_revisions(self.table.read(touched), own)
-            self.table.replace(self._decided(merged), touched)
-        return touched
+        stored = self.table.read()
+        prepare.unknown_revisions(stored, revisions).write.parquet(f"{self.root}/quarantine/{run_id()}")
+        times = ("retrieved_on", "body_at", "author_at")
+        # A text is only there after the merge if a revision brings a newer one.
+        revised = stored.join(revisions.select("id").distinct(), "id", "left_semi").withColumns({"body": F.lit(None).cast("string"), **{f"_{c}": F.col(c) for c in times}})
+        merged, _ = prepare.merge_revisions(revised, revisions)
+        newer = reduce(Column.__or__, (~F.col(c).eqNullSafe(F.col(f"_{c}")) for c in times))
+        return self._update(merged.where(newer).drop(*(f"_{c}" for c in times)))
 
     def scored(self) -> DataFrame:
         """The scored table: comments to keep, with their decisions."""

@@ -65,6 +65,19 @@ def test_refreshed_corpus_equals_scoring_all_merged_comments(spark, small_dir, t
     assert corpus.refresh(revisions) == [] and corpus.table.places() == places
 
 
+def test_stored_corpus_holds_no_texts_and_fetches_those_without_decisions(spark, small_dir, trained, scratch_dir, monkeypatch):
+    comments, scored = Tables(spark, small_dir).comments(), trained.scored_with_keys()
+    asked = []
+    count = lambda kept, *models: (asked.append(kept.count()), pipeline.score_comments(kept, *models))[1]
+    monkeypatch.setattr("stancelens.plans.refresh.score_comments", count)
+    corpus = ScoredCorpus(spark, scratch_dir, trained.vocabulary(), trained.classifiers(), buckets=8)
+    lost = [r.id for r in scored.select("id").distinct().orderBy("id").limit(5).collect()]
+    corpus.start(comments, scored.where(~F.col("id").isin(lost)))
+    assert asked == [5] and "body" not in corpus.table.read().columns
+    expected = pipeline.score_comments(prepare.keep_comments(prepare.latest_version(comments)), trained.vocabulary(), trained.classifiers())
+    assert _rows(corpus.scored()) == _rows(expected.select(*schemas.SCORED_COLUMNS))
+
+
 def test_threshold_counts_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     tags = schemas.TAGS[:3]  # the third has no rows
