@@ -3,6 +3,7 @@
 import json
 import re
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -166,6 +167,17 @@ def test_term_totals_equal_the_terms_of_each_row(spark):
     assert parts.count() > len(want)
 
 
+def test_scores_add_up_the_weights_of_known_terms(spark):
+    bodies = ["a b c. d e f a b", "a\tb\nc\x1cd", "a_b c", "A B", "..", "", None, "é—ü [l](t) http://a.b c", "a\u2003b", "[a\tb](c)"]
+    known = ["", "a", "a_b", "a_b_c", "b", "c", "é—ü_l", "never"]
+    weights = {"x": np.arange(1.0, 9.0), "y": -(2.0 ** np.arange(8))}
+    df = spark.createDataFrame(list(enumerate(bodies)), "n int, body string")
+    found = {r.n: [known.index(t) for t in r.terms if t in known] for r in text.feature_terms(df).collect()}
+    got = {r.n: (r.x, r.y) for r in text.term_scores(df, known, weights).collect()}
+    assert got == {n: tuple(sum(w[i] for i in places) for w in weights.values()) for n, places in found.items()}
+    assert {r.x for r in text.term_scores(df, [], {"x": np.empty(0)}).collect()} == {0.0}
+
+
 def test_sanitized_files_are_compressed_well(spark, tmp_path):
     spark.createDataFrame([("a", "b c. d")], "id string, body string").write.parquet(str(tmp_path / "in.parquet"))
     got = sanitize_file(spark, str(tmp_path / "in.parquet"), str(tmp_path / "out"), "parquet")
