@@ -10,6 +10,7 @@ from stancelens.operators import prepare, replies
 from stancelens.plans.incremental import IncrementalScorer
 from stancelens.plans.pipeline import Inputs, StancePipeline
 from stancelens.sources.stages import StageMissingError, StageStore, StageUnreadableError
+from stancelens.sources.tables import Tables
 
 
 def test_stage_written_once_then_read(spark, scratch_dir):
@@ -102,6 +103,15 @@ def test_late_copy_of_a_scored_comment_is_pending(spark, tmp_path):
     assert scorer.pending(spark.createDataFrame([row, row], columns)).count() == 1
 
 
+def test_first_run_takes_all_rows_without_comparing_them(spark, small_dir, tmp_path):
+    raw = Tables(spark, small_dir).comments()
+    pending = IncrementalScorer(spark, str(tmp_path / "inc"), None, {}).pending(raw)
+    kept = prepare.keep_comments(raw, extra=("retrieved_on",))
+    assert pending.columns == kept.columns and pending.exceptAll(kept).count() == kept.exceptAll(pending).count() == 0
+    plan = pending._jdf.queryExecution().toString()
+    assert "Join" not in plan and "Window" not in plan
+
+
 def _tree(spark, rows):
     return spark.createDataFrame(rows, "id string, link_id string, parent_id string")
 
