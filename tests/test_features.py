@@ -48,3 +48,23 @@ def test_top_unigrams_exact_counts(spark):
     kept = spark.createDataFrame([("a b b",), ("b, c",), ("...",)], "body string")
     got = [(r.term, r.est_count) for r in features.top_unigrams(kept, 2).collect()]
     assert got == [("b", 3), ("a", 1)]
+
+
+def test_vocabulary_model_is_made_in_few_calls(spark, monkeypatch):
+    from py4j.clientserver import JavaClient
+    from pyspark.ml.feature import CountVectorizerModel
+
+    terms = ["", "a\\b", "\u00e9t\u00e9_\U0001f600", *(f"t{i}" for i in range(2000))]
+    vocab, calls, send = spark.createDataFrame([(t,) for t in terms], "term string"), [], JavaClient.send_command
+    monkeypatch.setattr(JavaClient, "send_command", lambda self, *a, **kw: calls.append(1) or send(self, *a, **kw))
+    model = features.vocabulary_model(vocab)
+    assert 0 < len(calls) < 1000
+    expected = CountVectorizerModel.from_vocabulary(sorted(terms), inputCol="text", outputCol="features")
+    rows = _tokenised(spark, [["t5", "", "t5", "\u00e9t\u00e9_\U0001f600"], ["a\\b", "unknown"], []])
+    assert model.vocabulary == expected.vocabulary == sorted(terms)
+    assert model.transform(rows).collect() == expected.transform(rows).collect()
+
+
+def test_vocabulary_model_takes_terms_with_line_breaks(spark):
+    vocab = spark.createDataFrame([("a\nb",), ("a",), ("",)], "term string")
+    assert features.vocabulary_model(vocab).vocabulary == ["", "a", "a\nb"]
